@@ -25,8 +25,10 @@ SAMPLE_SEED = 2016
 
 # Inputs -----------------------------------------------------------------------------------
 
-def raw_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.read_arrival_records(spark, root)
+def raw_arrivals(spark: SparkSession, root: str, validate: bool = False) -> DataFrame:
+    """Raw arrival records under the declared schema; `validate` first checks the files'
+    own schema against it, as ingest and load jobs do."""
+    return catalog.read_arrival_records(spark, root, validate=validate)
 
 
 def arrival_files(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +229,7 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
 # Raw-record quality -----------------------------------------------------------------------
 
 def ingest_arrival_files(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.ingest_arrival_files(raw_arrivals(spark, root), arrival_files(spark, root))
+    return arrivals.ingest_arrival_files(raw_arrivals(spark, root, validate=True), arrival_files(spark, root))
 
 
 def dedupe_arrival_records(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +327,7 @@ def load_dimensions(spark: SparkSession, root: str, warehouse: str | None = None
 
 def load_month_immigration(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: str | None = None) -> DataFrame:
     return loads.load_month_immigration(
-        spark, raw_arrivals(spark, root), arrival_files(spark, root), warehouse or run_dir(spark, "month"), month
+        spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse or run_dir(spark, "month"), month
     )
 
 
@@ -344,12 +346,12 @@ def load_month(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: s
     warehouse = warehouse or run_dir(spark, "month")
     if not loads.table_exists(spark, warehouse, "airport_detail"):
         load_dimensions(spark, root, warehouse)
-    return loads.load_month(spark, raw_arrivals(spark, root), arrival_files(spark, root), warehouse, month)
+    return loads.load_month(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse, month)
 
 
 def backfill_year(spark: SparkSession, root: str, year: int = 2016, warehouse: str | None = None) -> DataFrame:
     return loads.backfill(
-        spark, raw_arrivals(spark, root), arrival_files(spark, root), code_lines(spark, root),
+        spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), code_lines(spark, root),
         catalog.read_airport_codes(spark, root), catalog.read_city_demographics(spark, root),
         warehouse or run_dir(spark, "backfill"), months_of(year),
     )
@@ -357,14 +359,14 @@ def backfill_year(spark: SparkSession, root: str, year: int = 2016, warehouse: s
 
 def resume_backfill(spark: SparkSession, root: str, warehouse: str, year: int = 2016) -> DataFrame:
     return loads.resume_backfill(
-        spark, raw_arrivals(spark, root), arrival_files(spark, root), code_lines(spark, root),
+        spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), code_lines(spark, root),
         catalog.read_airport_codes(spark, root), catalog.read_city_demographics(spark, root),
         warehouse, months_of(year),
     )
 
 
 def rerun_month(spark: SparkSession, root: str, warehouse: str, month=DEFAULT_MONTH) -> DataFrame:
-    return loads.rerun_month(spark, raw_arrivals(spark, root), arrival_files(spark, root), warehouse, month)
+    return loads.rerun_month(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse, month)
 
 
 def check_immigration_month(spark: SparkSession, warehouse: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -378,10 +380,10 @@ def check_fact_month(spark: SparkSession, warehouse: str, month=DEFAULT_MONTH) -
 def incremental_file_load(spark: SparkSession, root: str, mark: _dt.datetime = DEFAULT_MARK, warehouse: str | None = None) -> DataFrame:
     warehouse = warehouse or run_dir(spark, "incremental")
     return incremental.incremental_file_load(
-        spark, raw_arrivals(spark, root), arrival_files(spark, root),
+        spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root),
         table_location(warehouse, "immigration_files"), table_location(warehouse, "_load_mark"), mark,
     )
 
 
 def upsert_resent_arrivals(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
-    return incremental.upsert_resent_arrivals(spark, raw_arrivals(spark, root), arrival_files(spark, root), warehouse)
+    return incremental.upsert_resent_arrivals(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_int, mmddyyyy_date, sas_date, whole_number_text
 from landfall.operators.arrivals import file_deliveries, logged_records
-from landfall.operators.joins import join_small
+from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, join_salted, join_small
 from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
 VALID_MODES = (1.0, 2.0, 3.0, 9.0)
@@ -213,19 +213,34 @@ def decode_arrivals(imm: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         (numeric("transport_type", "transport_code", "transport_name", "transport_code", "transport_name"), ["transport_code"]),
         (numeric("visa_type", "visa_code", "visa_name", "visa_code", "visa_name"), ["visa_code"]),
     ]
-    for table, keys in lookups:
-        repeated = table.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-        if repeated:
-            raise ValueError(f"code list holds code {repeated[0][0]!r} twice; decoding would multiply rows")
+    small = _check_unique_codes(lookups)
     out = imm
-    for table, keys in lookups:
-        out = join_small(out, table, keys, "left")
+    for i, (table, keys) in enumerate(lookups):
+        out = out.join(F.broadcast(table), keys, "left") if i in small else join_salted(out, table, keys, "left")
     return out.select(
         *imm.columns, "port_name", "port_state", "state_name", "birth_country_name", "residence_country_name",
         "transport_name", "visa_name",
     )
 
 
+def _check_unique_codes(lookups: list[tuple[DataFrame, list[str]]]) -> set[int]:
+    """One job over all label tables: fail if any repeats a code (a left join would then
+    multiply rows); return the positions of those small enough to broadcast."""
+    stats = None
+    for i, (table, keys) in enumerate(lookups):
+        key = keys[0]
+        df = table.where(F.col(key).isNotNull()).agg(
+            F.lit(i).alias("lookup"), F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("codes")
+        )
+        stats = df if stats is None else stats.unionByName(df)
+    rows = stats.collect()
+    for r in rows:
+        table, keys = lookups[r["lookup"]]
+        if r["rows"] != r["codes"]:
+            raise ValueError(f"code list keyed by {keys[0]} holds a code twice; decoding would multiply rows")
+    return {r["lookup"] for r in rows if r["rows"] <= DEFAULT_BROADCAST_ROWS}
+
+
 def overstay_candidates(latest: DataFrame, cutoff: str = "2017-01-01") -> DataFrame:
     """Air arrivals with no departure whose admitted-until date passed before the cut-off."""
     until = mmddyyyy_date("dtaddto")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -51,8 +51,11 @@ def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame
     return spark.createDataFrame(rows, TABLE_COUNT_SCHEMA)
 
 
-def _stored_count(spark: SparkSession, warehouse: str, table: str) -> int:
-    return read_stored(spark, warehouse, table).count()
+def _write_counted(df: DataFrame, warehouse: str, table: str) -> int:
+    """Replace a whole table and return the rows written, observed during the write itself."""
+    seen = Observation(f"rows_{table}")
+    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), warehouse, table)
+    return int(seen.get["rows"])
 
 
 def load_code_lists(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
@@ -61,19 +64,17 @@ def load_code_lists(spark: SparkSession, lines: DataFrame, warehouse: str) -> Da
     labels.assert_well_formed(lines)
     rows = []
     for table, build in labels.DIMENSIONS.items():
-        write_table(build(lines), warehouse, table)
-        rows.append((table, _stored_count(spark, warehouse, table)))
+        rows.append((table, _write_counted(build(lines), warehouse, table)))
     return _counts_frame(spark, rows)
 
 
 def load_airport_detail(spark: SparkSession, airports: DataFrame, warehouse: str) -> DataFrame:
-    write_table(airport_detail(airports), warehouse, "airport_detail")
-    return _counts_frame(spark, [("airport_detail", _stored_count(spark, warehouse, "airport_detail"))])
+    return _counts_frame(spark, [("airport_detail", _write_counted(airport_detail(airports), warehouse, "airport_detail"))])
 
 
 def load_cities_demographics(spark: SparkSession, demographics: DataFrame, warehouse: str) -> DataFrame:
-    write_table(cities_demographics(demographics), warehouse, "cities_demographics")
-    return _counts_frame(spark, [("cities_demographics", _stored_count(spark, warehouse, "cities_demographics"))])
+    rows = _write_counted(cities_demographics(demographics), warehouse, "cities_demographics")
+    return _counts_frame(spark, [("cities_demographics", rows)])
 
 
 def load_dimensions(
@@ -81,10 +82,10 @@ def load_dimensions(
 ) -> DataFrame:
     """Rebuild all seven dimension tables in one job; rerunning gives the same tables."""
     labels.assert_well_formed(lines)
-    a = load_code_lists(spark, lines, warehouse)
-    b = load_airport_detail(spark, airports, warehouse)
-    c = load_cities_demographics(spark, demographics, warehouse)
-    return _counts_frame(spark, [tuple(r) for r in a.union(b).union(c).collect()])
+    rows = [(table, _write_counted(build(lines), warehouse, table)) for table, build in labels.DIMENSIONS.items()]
+    rows.append(("airport_detail", _write_counted(airport_detail(airports), warehouse, "airport_detail")))
+    rows.append(("cities_demographics", _write_counted(cities_demographics(demographics), warehouse, "cities_demographics")))
+    return _counts_frame(spark, rows)
 
 
 def gate_month(spark: SparkSession, warehouse: str, table: str, month) -> DataFrame:

@@ -22,6 +22,7 @@ from landfall.schemas import RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 # earlier files. The watermark delay sits half a day above it: event times are whole days,
 # so rows exactly `LATENESS_DAYS` behind still count whichever way the bound is compared.
 LATENESS_DAYS = 30
+SINGLE_WATERMARK_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def delivered_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,13 +93,24 @@ def stream_port_day_counts(
             "airport_code", F.to_date("event_time").alias("arrival_date"), "arrivals"
         ).write.mode("overwrite").parquet(os.path.join(updates_path, f"batch_id={batch_id}"))
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # With several stateful operators allowed, Spark drops late rows against the previous
+    # batch's watermark; this query has one, so late rows are dropped against the current
+    # one, as the lateness rule states. The query keeps the setting it started with.
+    previous = spark.conf.get(SINGLE_WATERMARK_CONF, None)
+    spark.conf.set(SINGLE_WATERMARK_CONF, "false")
+    try:
+        query = (
+            counts.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(SINGLE_WATERMARK_CONF)
+        else:
+            spark.conf.set(SINGLE_WATERMARK_CONF, previous)
     _run(query)
     return latest_counts(spark, updates_path)
 
