@@ -1,0 +1,137 @@
+"""Read SAS data files (sas7bdat, or SAS transport) as a Spark data source.
+
+Spark has no SAS reader, so this is a Python data source: the driver lists the files, each
+file becomes one input partition, and each task decodes its file in chunks with pandas and
+yields Arrow record batches, so memory per task is bounded by the chunk size and files are
+read in parallel across executors. Executors must be able to open the listed paths.
+
+    register_sas_source(spark)
+    raw = read_sas(spark, "/data/i94/*.sas7bdat", RAW_ARRIVAL_SCHEMA)
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SOURCE_NAME = "landfall-sas"
+DEFAULT_CHUNK_ROWS = 100_000
+
+
+class _File(InputPartition):
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.path = path
+
+
+class SasDataSource(DataSource):
+    """Options: `paths` (a JSON list of files), `chunk_rows`, `encoding`, and
+    `file_column` (name of a column that receives each row's file name, if set)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self):
+        raise ValueError("the SAS source needs a declared schema: .schema(...)")
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _SasReader(schema, self.options)
+
+
+class _SasReader(DataSourceReader):
+    def __init__(self, schema: T.StructType, options: dict):
+        self.schema = schema
+        self.paths = json.loads(options.get("paths", "[]"))
+        self.chunk_rows = int(options.get("chunk_rows", DEFAULT_CHUNK_ROWS))
+        self.encoding = options.get("encoding", "latin-1")
+        self.file_column = options.get("file_column")
+
+    def partitions(self):
+        return [_File(p) for p in self.paths]
+
+    def read(self, partition: _File):
+        import os
+
+        import pandas as pd
+        import pyarrow as pa
+
+        fields = [f for f in self.schema.fields]
+        arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in fields])
+        fmt = "xport" if partition.path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+        reader = pd.read_sas(partition.path, format=fmt, encoding=self.encoding, chunksize=self.chunk_rows)
+        try:
+            for chunk in reader:
+                chunk.columns = [c.lower() if isinstance(c, str) else c for c in chunk.columns]
+                columns = []
+                for f in fields:
+                    if f.name == self.file_column:
+                        columns.append(pa.array([os.path.basename(partition.path)] * len(chunk), pa.string()))
+                    elif f.name.lower() in chunk.columns:
+                        values = chunk[f.name.lower()]
+                        if isinstance(f.dataType, T.StringType):
+                            values = values.where(values.notna(), None).map(lambda v: None if v is None or v == "" else str(v).rstrip())
+                        columns.append(pa.array(values, type=_arrow_type(f.dataType), from_pandas=True))
+                    else:
+                        raise ValueError(f"{partition.path}: missing declared column {f.name}")
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+        finally:
+            close = getattr(reader, "close", None)
+            if close:
+                close()
+
+
+def _arrow_type(dtype):
+    import pyarrow as pa
+
+    if isinstance(dtype, T.DoubleType):
+        return pa.float64()
+    if isinstance(dtype, T.StringType):
+        return pa.string()
+    if isinstance(dtype, T.LongType):
+        return pa.int64()
+    if isinstance(dtype, T.IntegerType):
+        return pa.int32()
+    raise TypeError(f"unsupported SAS column type {dtype.simpleString()}")
+
+
+def register_sas_source(spark: SparkSession) -> None:
+    spark.dataSource.register(SasDataSource)
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files matching a glob, listed through Hadoop's file system API (any store Spark reads)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path) or []
+    out = []
+    for s in statuses:
+        if s.isFile():
+            p = s.getPath().toString()
+            out.append(p[len("file:"):] if p.startswith("file:") else p)
+    return sorted(out)
+
+
+def read_sas(
+    spark: SparkSession, pattern: str, schema: T.StructType, file_column: str | None = "source_file",
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """All SAS files matching `pattern` under a declared schema, one input partition per file.
+
+    `file_column` (if in the schema) receives each row's file name, which ties records to the
+    delivery log.
+    """
+    register_sas_source(spark)
+    reader = (
+        spark.read.format(SOURCE_NAME)
+        .schema(schema)
+        .option("paths", json.dumps(list_files(spark, pattern)))
+        .option("chunk_rows", str(chunk_rows))
+    )
+    if file_column:
+        reader = reader.option("file_column", file_column)
+    return reader.load()
