@@ -7,6 +7,7 @@ files (dedupe, latest version), which shuffle once on the record number.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_bigint, cast_int, sas_date
@@ -19,8 +20,8 @@ AIR = 1
 def immigration(raw: DataFrame, transport_code: int | None = AIR, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, renamed arrivals of one transport mode (air by default).
 
-    One select does the casts and renames, and the mode filter follows it, so Catalyst pushes
-    the filter to the scan and reads only the raw columns named here. `keep` carries extra
+    One select does the casts and renames, and the mode filter follows it; Catalyst evaluates
+    the filter before the projection and the scan reads only the raw columns named here. `keep` carries extra
     input columns (such as a load month) through. Repeated rows stay; nothing is trimmed.
     """
     out = raw.select(
@@ -88,21 +89,30 @@ def ingest_arrival_files(raw: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def latest_row_per_record(rows: DataFrame, order: list) -> DataFrame:
+    """One row per cicid: the first by `order`.
+
+    A row_number window keyed by cicid; Spark keeps only each task's first row per key
+    before the shuffle (window group limit), and no record has more than a few versions,
+    so no key is hot.
+    """
+    w = W.partitionBy("cicid").orderBy(*order)
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def latest_arrival_version(raw: DataFrame, files: DataFrame) -> DataFrame:
     """The row of each record number from the file delivered last; one row per cicid.
 
-    A hash aggregation keyed by cicid keeps, per record, the row with the greatest
-    (last delivery time, file name); each task reduces its rows before the shuffle, and no
-    record has more than a few versions, so no key is hot.
+    Copies within that file are identical, so any one of them is the record's row.
     """
     rows = logged_records(raw, files)
-    latest = rows.groupBy("cicid").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in RAW_ARRIVAL_COLUMNS]),
-            F.struct(F.col("last_delivered_at"), F.col("source_file")),
-        ).alias("r")
-    )
-    return latest.select("r.*")
+    latest = latest_row_per_record(rows, [F.col("last_delivered_at").desc(), F.col("source_file").desc()])
+    return latest.select(*RAW_ARRIVAL_COLUMNS)
+
+
+# Months with at most this many files push their names into the scan as an IN filter, so
+# Parquet row groups of other files are skipped; larger lists rely on the join alone.
+PUSHED_FILE_NAMES = 1000
 
 
 def month_input(raw: DataFrame, files: DataFrame, month) -> DataFrame:
@@ -112,6 +122,9 @@ def month_input(raw: DataFrame, files: DataFrame, month) -> DataFrame:
         .select("source_file", "file_month")
         .distinct()
     )
+    names = [r["source_file"] for r in regular.select("source_file").limit(PUSHED_FILE_NAMES + 1).collect()]
+    if len(names) <= PUSHED_FILE_NAMES:
+        raw = raw.where(F.col("source_file").isin(names))
     return join_small(raw, regular, ["source_file"], "inner").withColumnRenamed("file_month", "load_month")
 
 

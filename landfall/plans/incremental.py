@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from landfall.operators.arrivals import file_deliveries, immigration
+from landfall.operators.arrivals import file_deliveries, immigration, latest_row_per_record
 from landfall.operators.joins import join_small
 from landfall.plans.storage import table_location, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
@@ -85,12 +85,9 @@ def upsert_resent_arrivals(
     path = table_location(warehouse, table)
     deliveries = file_deliveries(files).where(F.col("kind") == "resend")
     resent = join_small(raw, deliveries, ["source_file"], "inner")
-    last = resent.groupBy("cicid").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in RAW_ARRIVAL_COLUMNS], F.col("file_month")),
-            F.struct("last_delivered_at", "source_file"),
-        ).alias("r")
-    ).select("r.*")
+    last = latest_row_per_record(resent, [F.col("last_delivered_at").desc(), F.col("source_file").desc()]).select(
+        *RAW_ARRIVAL_COLUMNS, "file_month"
+    )
     replacement = immigration(last, keep=("file_month",)).withColumnRenamed("file_month", "load_month")
     keys = last.select(F.col("cicid").try_cast("int").alias("cicid")).where(F.col("cicid").isNotNull()).distinct()
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -52,10 +52,10 @@ def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame
 
 
 def _write_counted(df: DataFrame, warehouse: str, table: str) -> int:
-    """Replace a whole table and return the rows written, observed during the write itself."""
-    seen = Observation(f"rows_{table}")
-    write_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), warehouse, table)
-    return int(seen.get["rows"])
+    """Replace a whole table and return the rows written, counted from the written files
+    (a count of Parquet files reads only their footers)."""
+    write_table(df, warehouse, table)
+    return read_stored(df.sparkSession, warehouse, table).count()
 
 
 def load_code_lists(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
