@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landfall.functions import columns as C
 from landfall.operators import approx, arrivals, fact, labels, models, places, quality, reports
 from landfall.plans import incremental, loads
 from landfall.plans.storage import months_of, table_location
 from landfall.session import run_dir
+from landfall.schemas import CODE_LISTS, RAW_ARRIVAL_COLUMNS
 from landfall.sources import catalog
 
 DEFAULT_MONTH = _dt.date(2016, 4, 1)
@@ -387,3 +390,121 @@ def incremental_file_load(spark: SparkSession, root: str, mark: _dt.datetime = D
 
 def upsert_resent_arrivals(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     return incremental.upsert_resent_arrivals(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)
+
+
+# Operator-level jobs ----------------------------------------------------------------------
+# Each applies one building block of the loads to a whole raw table, so the block can be run
+# and checked on its own.
+
+INT_COLUMNS = {
+    "cicid": "cicid", "i94mon": "month", "i94yr": "year", "i94cit": "birth_country", "i94res": "residence_country",
+    "i94visa": "visa_code", "i94mode": "transport_code", "biryear": "birth_year",
+}
+
+
+def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The raw arrival records, read under the declared schema after checking the files'."""
+    return raw_arrivals(spark, root, validate=True)
+
+
+def filter_air_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records whose transport mode, truncated to a whole number, is 1 (air)."""
+    return raw_arrivals(spark, root).where(C.cast_int("i94mode") == arrivals.AIR)
+
+
+def filter_open_airports(spark: SparkSession, root: str) -> DataFrame:
+    """Airfields of the US that are open (a NULL type counts as closed) and carry an IATA code."""
+    return places.open_us_airports(catalog.read_airport_codes(spark, root))
+
+
+def cast_int(spark: SparkSession, root: str) -> DataFrame:
+    """The whole-number columns of every raw record as ints (truncated, saturated, NaN as 0)."""
+    return raw_arrivals(spark, root).select(*[C.cast_int(src).alias(dst) for src, dst in INT_COLUMNS.items()])
+
+
+def sas_date(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival and departure day counts of every raw record as dates."""
+    return raw_arrivals(spark, root).select(
+        "cicid", "source_file", C.sas_date("arrdate").alias("arrival_date"), C.sas_date("depdate").alias("departure_date")
+    )
+
+
+def split_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """The two parts of every airfield's coordinate text as doubles (NULL when unreadable)."""
+    return catalog.read_airport_codes(spark, root).select(
+        "ident", "coordinates", C.coordinate("coordinates", 0).alias("latitude"), C.coordinate("coordinates", 1).alias("longitude")
+    )
+
+
+def region_state(spark: SparkSession, root: str) -> DataFrame:
+    """The state part of every airfield's ISO region (NULL when there is none)."""
+    return catalog.read_airport_codes(spark, root).select("ident", "iso_region", C.region_state("iso_region").alias("state_code"))
+
+
+def clean_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every code-list line without quotes and outer white space."""
+    return code_lines(spark, root).select("list_name", "line_no", C.strip_ws(C.remove_quotes("value")).alias("cleaned"))
+
+
+def split_code_label(spark: SparkSession, root: str) -> DataFrame:
+    """Every code-list line split at its '=' into a stripped code and label."""
+    return labels.code_label_pairs_with_lines(code_lines(spark, root))
+
+
+def split_place_state(spark: SparkSession, root: str) -> DataFrame:
+    """Port labels split into place name and state (the part after the last comma)."""
+    return labels.dim_airport(code_lines(spark, root))
+
+
+def month_token(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered file's month as a token such as 'apr16'."""
+    return arrival_files(spark, root).select("source_file", "file_month", C.month_token("file_month").alias("token"))
+
+
+def join_airport(spark: SparkSession, root: str) -> DataFrame:
+    """Air arrivals with the city and name of every airport of the same state and code."""
+    needed = ["cicid", "month", "year", "birth_country", "arrival_date", "departure_date", "birth_year", "gender",
+              "state_code", "airport_code", "visa_code"]
+    joined = fact.join_airport(immigration(spark, root).select(*needed), airport_detail(spark, root))
+    return joined.select(*needed, "city", "airport_name")
+
+
+def count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each raw table: one global aggregation per table."""
+    out = None
+    for name in ("arrival_records", "arrival_files", "airport_codes", "city_demographics", "code_list_lines"):
+        df = catalog.read_table(spark, root, name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+SCAN_PARQUET_SQL = "SELECT * FROM arrival_records"
+FILTER_AIR_ARRIVALS_SQL = f"SELECT * FROM arrival_records WHERE {arrivals._i('i94mode')} = 1"
+FILTER_OPEN_AIRPORTS_SQL = (
+    "SELECT * FROM airport_codes WHERE iso_country = 'US' AND type IS NOT NULL AND type <> 'closed' AND iata_code IS NOT NULL"
+)
+CAST_INT_SQL = "SELECT " + ", ".join(f"{arrivals._i(src)} AS {dst}" for src, dst in INT_COLUMNS.items()) + " FROM arrival_records"
+SAS_DATE_SQL = (
+    f"SELECT cicid, source_file, {arrivals._d('arrdate')} AS arrival_date, {arrivals._d('depdate')} AS departure_date "
+    "FROM arrival_records"
+)
+SPLIT_COORDINATES_SQL = (
+    "SELECT ident, coordinates, TRY_CAST(trim(string_split(coordinates, ',')[1]) AS DOUBLE) AS latitude, "
+    "TRY_CAST(trim(string_split(coordinates, ',')[2]) AS DOUBLE) AS longitude FROM airport_codes"
+)
+REGION_STATE_SQL = "SELECT ident, iso_region, string_split(iso_region, '-')[2] AS state_code FROM airport_codes"
+CLEAN_LABEL_SQL = (
+    "SELECT list_name, line_no, trim(replace(value, chr(39), ''), ' ' || chr(9) || chr(10) || chr(13)) AS cleaned "
+    "FROM code_list_lines"
+)
+MONTH_TOKEN_SQL = "SELECT source_file, file_month, lower(strftime(file_month, '%b%y')) AS token FROM arrival_files"
+JOIN_AIRPORT_SQL = f"""
+SELECT i.cicid, i.month, i.year, i.birth_country, i.arrival_date, i.departure_date, i.birth_year, i.gender,
+       i.state_code, i.airport_code, i.visa_code, a.city, a.name AS airport_name
+FROM ({arrivals.IMMIGRATION_SQL}) i
+JOIN ({places.AIRPORT_DETAIL_SQL}) a ON i.state_code = a.state_code AND i.airport_code = a.airport_code
+"""
+COUNT_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in ("arrival_records", "arrival_files", "airport_codes", "city_demographics", "code_list_lines")
+)

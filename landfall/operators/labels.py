@@ -93,6 +93,20 @@ DIMENSIONS = {
 }
 
 
+def code_label_pairs_with_lines(lines: DataFrame) -> DataFrame:
+    """Every line of every list split at its '=': list_name, line_no, stripped code and label.
+
+    The state list keeps white space next to the '=', as its table does."""
+    parts = _parts(F.col("value"))
+    code, label = F.get(parts, 0), F.get(parts, 1)
+    stripped = F.col("list_name") != "state"
+    return lines.select(
+        "list_name", "line_no",
+        F.when(stripped, strip_ws(code)).otherwise(code).alias("code"),
+        F.when(stripped, strip_ws(label)).otherwise(label).alias("label"),
+    )
+
+
 def code_label_pairs(lines: DataFrame) -> DataFrame:
     """All five lists as (list_name, code, label) rows."""
     out = None
@@ -169,3 +183,11 @@ SELECT list_name, label, list_sort(list(DISTINCT code)) AS codes
 FROM pairs WHERE label IS NOT NULL AND code IS NOT NULL
 GROUP BY list_name, label HAVING count(DISTINCT code) >= 2
 """
+
+SPLIT_CODE_LABEL_SQL = f"""
+WITH p AS (SELECT list_name, line_no, string_split({_CLEAN}, '=') AS p FROM code_list_lines)
+SELECT list_name, line_no,
+       CASE WHEN list_name = 'state' THEN p[1] ELSE trim(p[1], {_WS}) END AS code,
+       CASE WHEN list_name = 'state' THEN p[2] ELSE trim(p[2], {_WS}) END AS label
+FROM p
+"""

@@ -67,6 +67,19 @@ CASES = {
     "load_month": loads.LOAD_MONTH_SQL,
     "backfill_year": loads.BACKFILL_YEAR_SQL,
     "incremental_file_load": incremental.INCREMENTAL_FILE_LOAD_SQL,
+    "scan_parquet": jobs.SCAN_PARQUET_SQL,
+    "filter_air_arrivals": jobs.FILTER_AIR_ARRIVALS_SQL,
+    "filter_open_airports": jobs.FILTER_OPEN_AIRPORTS_SQL,
+    "cast_int": jobs.CAST_INT_SQL,
+    "sas_date": jobs.SAS_DATE_SQL,
+    "split_coordinates": jobs.SPLIT_COORDINATES_SQL,
+    "region_state": jobs.REGION_STATE_SQL,
+    "clean_label": jobs.CLEAN_LABEL_SQL,
+    "split_code_label": labels.SPLIT_CODE_LABEL_SQL,
+    "split_place_state": labels.DIM_AIRPORT_SQL,
+    "month_token": jobs.MONTH_TOKEN_SQL,
+    "join_airport": jobs.JOIN_AIRPORT_SQL,
+    "count_rows": jobs.COUNT_ROWS_SQL,
 }
 
 
