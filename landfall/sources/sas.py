@@ -28,8 +28,9 @@ class _File(InputPartition):
 
 
 class SasDataSource(DataSource):
-    """Options: `paths` (a JSON list of files), `chunk_rows`, `encoding`, and
-    `file_column` (name of a column that receives each row's file name, if set)."""
+    """Options: `paths` (a JSON list of files), `chunk_rows`, `encoding`, `format`
+    (`sas7bdat`, `xport`, or `auto` to go by the file extension) and `file_column` (name of a
+    column that receives each row's file name, if set)."""
 
     @classmethod
     def name(cls) -> str:
@@ -49,6 +50,7 @@ class _SasReader(DataSourceReader):
         self.chunk_rows = int(options.get("chunk_rows", DEFAULT_CHUNK_ROWS))
         self.encoding = options.get("encoding", "latin-1")
         self.file_column = options.get("file_column")
+        self.format = options.get("format", "auto")
 
     def partitions(self):
         return [_File(p) for p in self.paths]
@@ -61,7 +63,9 @@ class _SasReader(DataSourceReader):
 
         fields = [f for f in self.schema.fields]
         arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in fields])
-        fmt = "xport" if partition.path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
+        fmt = self.format
+        if fmt == "auto":
+            fmt = "xport" if partition.path.lower().endswith((".xpt", ".xport")) else "sas7bdat"
         reader = pd.read_sas(partition.path, format=fmt, encoding=self.encoding, chunksize=self.chunk_rows)
         try:
             for chunk in reader:
@@ -99,6 +103,13 @@ def _arrow_type(dtype):
 
 
 def register_sas_source(spark: SparkSession) -> None:
+    """Register the source; its classes travel to the Python workers by value, so executors
+    need pandas and pyarrow but not this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SasDataSource)
 
 
@@ -118,7 +129,7 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
 
 def read_sas(
     spark: SparkSession, pattern: str, schema: T.StructType, file_column: str | None = "source_file",
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS, file_format: str = "auto",
 ) -> DataFrame:
     """All SAS files matching `pattern` under a declared schema, one input partition per file.
 
@@ -131,6 +142,7 @@ def read_sas(
         .schema(schema)
         .option("paths", json.dumps(list_files(spark, pattern)))
         .option("chunk_rows", str(chunk_rows))
+        .option("format", file_format)
     )
     if file_column:
         reader = reader.option("file_column", file_column)
