@@ -328,6 +328,13 @@ def load_dimensions(spark: SparkSession, root: str, warehouse: str | None = None
     )
 
 
+def write_dimensions(spark: SparkSession, root: str, warehouse: str) -> None:
+    loads.write_dimensions(
+        spark, code_lines(spark, root), catalog.read_airport_codes(spark, root),
+        catalog.read_city_demographics(spark, root), warehouse,
+    )
+
+
 def load_month_immigration(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: str | None = None) -> DataFrame:
     return loads.load_month_immigration(
         spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse or run_dir(spark, "month"), month
@@ -338,7 +345,7 @@ def load_month_fact(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehou
     """Build the month's arrivals and dimensions when the warehouse lacks them, then the fact."""
     warehouse = warehouse or run_dir(spark, "month")
     if not loads.table_exists(spark, warehouse, "airport_detail"):
-        load_dimensions(spark, root, warehouse)
+        write_dimensions(spark, root, warehouse)
     if not loads.table_exists(spark, warehouse, loads.IMMIGRATION):
         load_month_immigration(spark, root, month, warehouse)
     return loads.load_month_fact(spark, warehouse, month)
@@ -348,7 +355,7 @@ def load_month(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: s
     """The monthly entry point; dimensions are built first when the warehouse lacks them."""
     warehouse = warehouse or run_dir(spark, "month")
     if not loads.table_exists(spark, warehouse, "airport_detail"):
-        load_dimensions(spark, root, warehouse)
+        write_dimensions(spark, root, warehouse)
     return loads.load_month(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse, month)
 
 

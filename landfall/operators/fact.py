@@ -13,22 +13,24 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.operators.arrivals import IMMIGRATION_SQL
-from landfall.operators.joins import join_small
+from landfall.operators.joins import all_small, join_small
 from landfall.operators.places import AIRPORT_DETAIL_SQL, CITIES_DEMOGRAPHICS_SQL
 from landfall.schemas import FACT_COLUMNS
 
 
-def join_airport(arrivals: DataFrame, detail: DataFrame) -> DataFrame:
+def join_airport(arrivals: DataFrame, detail: DataFrame, known_small: bool | None = None) -> DataFrame:
     """Arrivals with the city and name of every airport of the same state and code.
 
     The match is exact and case-sensitive; arrivals with no such airport drop out, so the
     result is a subset of the arrivals, and an IATA code held twice doubles its rows.
     """
     airports = detail.select("state_code", "airport_code", "city", F.col("name").alias("airport_name"))
-    return join_small(arrivals, airports, ["state_code", "airport_code"], "inner")
+    return join_small(arrivals, airports, ["state_code", "airport_code"], "inner", known_small=known_small)
 
 
-def join_city(with_airport: DataFrame, cities: DataFrame, match_state: bool = False) -> DataFrame:
+def join_city(
+    with_airport: DataFrame, cities: DataFrame, match_state: bool = False, known_small: bool | None = None
+) -> DataFrame:
     """Add the demographics of every city of the same name (and state, if `match_state`)."""
     metrics = cities.select(
         F.col("city"),
@@ -42,8 +44,8 @@ def join_city(with_airport: DataFrame, cities: DataFrame, match_state: bool = Fa
     )
     if match_state:
         metrics = metrics.withColumnRenamed("_city_state", "state_code")
-        return join_small(with_airport, metrics, ["city", "state_code"], "inner")
-    return join_small(with_airport, metrics, ["city"], "inner").drop("_city_state")
+        return join_small(with_airport, metrics, ["city", "state_code"], "inner", known_small=known_small)
+    return join_small(with_airport, metrics, ["city"], "inner", known_small=known_small).drop("_city_state")
 
 
 def imm_city_demographics(
@@ -57,7 +59,8 @@ def imm_city_demographics(
     """
     needed = ["cicid", "month", "year", "birth_country", "arrival_date", "departure_date",
               "birth_year", "gender", "state_code", "airport_code", "visa_code", *keep]
-    joined = join_city(join_airport(arrivals.select(*needed), detail), cities, match_state)
+    detail_small, cities_small = all_small([detail, cities])
+    joined = join_city(join_airport(arrivals.select(*needed), detail, detail_small), cities, match_state, cities_small)
     return joined.select(*FACT_COLUMNS, *keep)
 
 

@@ -27,6 +27,16 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def all_small(dfs: Sequence[DataFrame], limit: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """For each DataFrame, whether it has at most `limit` rows; one job for all of them, each
+    side reading no more than limit + 1 rows' worth."""
+    from functools import reduce
+
+    counts = [df.limit(limit + 1).agg(F.lit(i).alias("i"), F.count(F.lit(1)).alias("n")) for i, df in enumerate(dfs)]
+    found = {r["i"]: r["n"] for r in reduce(DataFrame.unionByName, counts).collect()}
+    return [found[i] <= limit for i in range(len(dfs))]
+
+
 def join_small(
     large: DataFrame,
     small: DataFrame,
@@ -34,13 +44,17 @@ def join_small(
     how: str = "inner",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     salts: int = DEFAULT_SALTS,
+    known_small: bool | None = None,
 ) -> DataFrame:
     """Join a large DataFrame to a usually small one.
 
-    The small side is broadcast when a bounded count shows at most `max_broadcast_rows` rows.
-    Otherwise the join shuffles both sides, with hot keys of the large side salted.
+    The small side is broadcast when a bounded count shows at most `max_broadcast_rows` rows
+    (`known_small` passes the result of a count the caller already made). Otherwise the join
+    shuffles both sides, with hot keys of the large side salted.
     """
-    if row_count_at_most(small, max_broadcast_rows):
+    if known_small is None:
+        known_small = row_count_at_most(small, max_broadcast_rows)
+    if known_small:
         return large.join(F.broadcast(small), on, how)
     if isinstance(on, Column):
         return large.join(small, on, how)

@@ -66,8 +66,8 @@ def incremental_file_load(
         .parquet(table_path)
     )
     write_mark(spark, progress_path, latest)
-    loaded = [r["source_file"] for r in new_files.select("source_file").collect()]
-    return spark.read.parquet(table_path).where(F.col("source_file").isin(loaded)).select(
+    loaded = new_files.select("source_file")
+    return join_small(spark.read.parquet(table_path), loaded, ["source_file"], "left_semi").select(
         *IMMIGRATION_COLUMNS, "source_file", "load_month"
     )
 

@@ -88,6 +88,17 @@ def load_dimensions(
     return _counts_frame(spark, rows)
 
 
+def write_dimensions(
+    spark: SparkSession, lines: DataFrame, airports: DataFrame, demographics: DataFrame, warehouse: str
+) -> None:
+    """Replace all seven dimension tables without counting them (for loads that only read them)."""
+    labels.assert_well_formed(lines)
+    for table, build in labels.DIMENSIONS.items():
+        write_table(build(lines), warehouse, table)
+    write_table(airport_detail(airports), warehouse, "airport_detail")
+    write_table(cities_demographics(demographics), warehouse, "cities_demographics")
+
+
 def gate_month(spark: SparkSession, warehouse: str, table: str, month) -> DataFrame:
     """Count the stored rows of one month; fail when the month is missing or empty."""
     m = as_date(month)
@@ -221,7 +232,7 @@ def backfill(
 ) -> DataFrame:
     """Build dimensions once, load the months, record them as completed, report 2 rows per month."""
     months = [as_date(m) for m in months]
-    load_dimensions(spark, lines, airports, demographics, warehouse)
+    write_dimensions(spark, lines, airports, demographics, warehouse)
     load_months(spark, raw, files, warehouse, months)
     report = _report(spark, warehouse, months)
     failed = [r for r in report.collect() if not r["passed"]]
@@ -242,7 +253,7 @@ def resume_backfill(
     todo = [m for m in months if m not in done]
     if todo:
         if not all(table_exists(spark, warehouse, t) for t in (*labels.DIMENSIONS, "airport_detail", "cities_demographics")):
-            load_dimensions(spark, lines, airports, demographics, warehouse)
+            write_dimensions(spark, lines, airports, demographics, warehouse)
         load_months(spark, raw, files, warehouse, todo)
         report = _report(spark, warehouse, todo)
         if any(not r["passed"] for r in report.collect()):
