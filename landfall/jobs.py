@@ -171,6 +171,18 @@ def stay_length_by_visa(spark: SparkSession, root: str) -> DataFrame:
     return reports.stay_length_by_visa(immigration(spark, root))
 
 
+def arrivals_by_airline_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.arrivals_by_airline_month(immigration(spark, root))
+
+
+def overstay_rate_by_country(spark: SparkSession, root: str, cutoff: str = "2017-01-01") -> DataFrame:
+    return reports.overstay_rate_by_country(latest_arrival_version(spark, root), cutoff)
+
+
+def stay_length_by_port(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stay_length_by_port(immigration(spark, root))
+
+
 def distinct_admissions_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.distinct_admissions_approx(immigration(spark, root))
 

@@ -312,3 +312,64 @@ ROLLING_DAILY_ARRIVALS_PORT_SQL = _SQL["rolling_daily_arrivals_port"]
 DAILY_ARRIVAL_ANOMALIES_SQL = _SQL["daily_arrival_anomalies"]
 AIRLINE_SHARE_BY_PORT_SQL = _SQL["airline_share_by_port"]
 STAY_LENGTH_BY_VISA_SQL = _SQL["stay_length_by_visa"]
+
+
+def arrivals_by_airline_month(imm: DataFrame) -> DataFrame:
+    """Air arrivals per carrier and file month, with the carrier's share of the month."""
+    counts = imm.groupBy("year", "month", "airline").agg(_rows().alias("arrivals"))
+    w = W.partitionBy("year", "month")
+    return counts.withColumn("share", F.col("arrivals") / F.sum("arrivals").over(w))
+
+
+def overstay_rate_by_country(latest: DataFrame, cutoff: str = "2017-01-01") -> DataFrame:
+    """Per country of birth, the share of air arrivals (latest version of each record) whose
+    admitted-until date passed before the cut-off without a recorded departure."""
+    from landfall.functions.columns import cast_int, mmddyyyy_date
+
+    air = latest.where(cast_int("i94mode") == 1)
+    until = mmddyyyy_date("dtaddto")
+    over = F.col("depdate").isNull() & until.isNotNull() & (until < F.lit(cutoff).cast("date"))
+    return (
+        air.groupBy(cast_int("i94cit").alias("birth_country"))
+        .agg(_rows().alias("arrivals"), F.count(F.when(over, 1)).alias("overstays"))
+        .withColumn("overstay_rate", F.col("overstays") / F.col("arrivals"))
+    )
+
+
+def stay_length_by_port(imm: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per port of entry: stays, mean stay and approximate median and 90th percentile.
+
+    Quantiles use a mergeable summary, so the busiest port needs no more memory than others.
+    """
+    stay = stay_days("arrival_date", "departure_date")
+    q = F.percentile_approx("stay", [0.5, 0.9], accuracy)
+    return (
+        imm.select("airport_code", stay.alias("stay"))
+        .where(F.col("stay").isNotNull() & F.col("airport_code").isNotNull())
+        .groupBy("airport_code")
+        .agg(_rows().alias("stays"), F.avg("stay").alias("avg_days"), q.alias("q"))
+        .select("airport_code", "stays", "avg_days", F.col("q")[0].cast("double").alias("p50"),
+                F.col("q")[1].cast("double").alias("p90"))
+    )
+
+
+def _added_sqls() -> dict[str, str]:
+    from landfall.operators.arrivals import IMMIGRATION_SQL, LATEST_ARRIVAL_VERSION_SQL, _i
+
+    until = "CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN TRY_CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END"
+    return {
+        "airline": f"""
+            SELECT year, month, airline, arrivals, arrivals / sum(arrivals) OVER (PARTITION BY year, month) AS share
+            FROM (SELECT year, month, airline, count(*) AS arrivals FROM ({IMMIGRATION_SQL}) GROUP BY year, month, airline)""",
+        "overstay": f"""
+            SELECT {_i('i94cit')} AS birth_country, count(*) AS arrivals,
+                   count(*) FILTER (WHERE depdate IS NULL AND ({until}) IS NOT NULL AND ({until}) < DATE '2017-01-01') AS overstays,
+                   count(*) FILTER (WHERE depdate IS NULL AND ({until}) IS NOT NULL AND ({until}) < DATE '2017-01-01') / count(*)
+                     AS overstay_rate
+            FROM ({LATEST_ARRIVAL_VERSION_SQL}) WHERE {_i('i94mode')} = 1 GROUP BY 1""",
+    }
+
+
+_ADDED = _added_sqls()
+ARRIVALS_BY_AIRLINE_MONTH_SQL = _ADDED["airline"]
+OVERSTAY_RATE_BY_COUNTRY_SQL = _ADDED["overstay"]

@@ -80,6 +80,8 @@ CASES = {
     "month_token": jobs.MONTH_TOKEN_SQL,
     "join_airport": jobs.JOIN_AIRPORT_SQL,
     "count_rows": jobs.COUNT_ROWS_SQL,
+    "arrivals_by_airline_month": reports.ARRIVALS_BY_AIRLINE_MONTH_SQL,
+    "overstay_rate_by_country": reports.OVERSTAY_RATE_BY_COUNTRY_SQL,
 }
 
 

@@ -83,3 +83,22 @@ def test_departure_probabilities_are_probabilities(spark, sf001):
     out = jobs.predict_missing_departure(spark, sf001)
     assert out.count() > 0
     assert out.where((F.col("departure_probability") < 0) | (F.col("departure_probability") > 1)).count() == 0
+
+
+def test_stay_length_by_port_against_exact(spark, sf001):
+    imm = jobs.immigration(spark, sf001)
+    stays = imm.select("airport_code", stay_days("arrival_date", "departure_date").alias("s")).where(
+        F.col("s").isNotNull() & F.col("airport_code").isNotNull()
+    )
+    by_port = {}
+    for r in stays.collect():
+        by_port.setdefault(r.airport_code, []).append(r.s)
+    out = jobs.stay_length_by_port(spark, sf001).collect()
+    assert {r.airport_code for r in out} == set(by_port)
+    for r in out:
+        values = sorted(by_port[r.airport_code])
+        assert r.stays == len(values)
+        assert abs(r.avg_days - sum(values) / len(values)) < 1e-9
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            ranks = [i for i, x in enumerate(values, start=1) if x == v]
+            assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
