@@ -61,24 +61,34 @@ def join_small(
     return join_salted(large, small, list(on), how, salts=salts)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Key values holding at least `share` of the rows of `df`.
+# Share of the large side's rows sampled to find hot keys; a key holding 0.1% of the rows
+# has about 30 sampled rows per 3 million, so it is found reliably.
+HOT_KEY_SAMPLE = 0.01
 
-    At most 1/share keys can qualify, so the result is small by construction. The count is a
-    partial aggregation, so each task combines its rows before the shuffle.
+
+def hot_keys(
+    df: DataFrame, keys: Sequence[str], share: float = HOT_KEY_SHARE, sample: float = HOT_KEY_SAMPLE, seed: int = 17
+) -> DataFrame:
+    """Key values holding about `share` of the rows of `df` or more, as a small DataFrame.
+
+    Found on a seeded sample of the key columns only, then collected: at most 1/share keys can
+    qualify, so the set is small by construction and becomes a fixed literal of the join
+    plan (a recomputed task sees the same set). Which keys are salted never changes the join
+    result, only how its work is spread.
     """
-    total = df.count()
-    threshold = max(1, int(total * share))
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return (
-        df.where(not_null)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= threshold)
-        .select(*keys, F.lit(True).alias("_hot"))
+    sampled = df.select(*keys).where(not_null).sample(False, sample, seed=seed)
+    total = sampled.count()
+    threshold = max(2, int(total * share))
+    limit = int(1 / share) + 1
+    hot = (
+        sampled.groupBy(*keys).count().where(F.col("count") >= threshold)
+        .orderBy(F.col("count").desc()).limit(limit).drop("count").collect()
     )
+    schema = df.select(*keys).schema
+    return df.sparkSession.createDataFrame([tuple(r) for r in hot], schema).withColumn("_hot", F.lit(True))
 
 
 def join_salted(

@@ -25,7 +25,7 @@ def _skewed(spark):
 
 def test_hot_keys_found(spark):
     big, _ = _skewed(spark)
-    assert [r.k for r in hot_keys(big, ["k"], share=0.2).collect()] == ["HOT"]
+    assert [r.k for r in hot_keys(big, ["k"], share=0.2, sample=0.5).collect()] == ["HOT"]
 
 
 def test_salted_inner_and_left_match_plain_join(spark):
