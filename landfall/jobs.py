@@ -527,3 +527,56 @@ COUNT_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
     for t in ("arrival_records", "arrival_files", "airport_codes", "city_demographics", "code_list_lines")
 )
+
+
+# Raw arrival columns to their names in the immigration table.
+ARRIVAL_RENAMES = {
+    "i94mon": "month", "i94yr": "year", "i94cit": "birth_country", "i94res": "residence_country",
+    "i94addr": "state_code", "i94port": "airport_code", "i94visa": "visa_code", "i94mode": "transport_code",
+    "arrdate": "arrival_date", "depdate": "departure_date", "biryear": "birth_year",
+}
+AIRPORT_DROPPED = ["continent", "gps_code", "local_code", "coordinates", "iso_region"]
+
+
+def project_exclude(spark: SparkSession, root: str) -> DataFrame:
+    """Raw arrival records without the ten columns the load does not carry (absent ones ignored)."""
+    from landfall.schemas import DROPPED_ARRIVAL_COLUMNS
+
+    return raw_arrivals(spark, root).drop(*DROPPED_ARRIVAL_COLUMNS)
+
+
+def rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Raw arrival records under the immigration table's column names, values unchanged."""
+    return raw_arrivals(spark, root).withColumnsRenamed(ARRIVAL_RENAMES)
+
+
+def drop_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The airport list without the columns that airport_detail replaces or does not carry."""
+    return catalog.read_airport_codes(spark, root).drop(*AIRPORT_DROPPED)
+
+
+def derive_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The airport list with latitude, longitude and state derived in place."""
+    return catalog.read_airport_codes(spark, root).withColumns({
+        "latitude": C.coordinate("coordinates", 0),
+        "longitude": C.coordinate("coordinates", 1),
+        "state_code": C.region_state("iso_region"),
+    })
+
+
+def _project_exclude_sql() -> str:
+    from landfall.schemas import DROPPED_ARRIVAL_COLUMNS
+
+    return "SELECT * EXCLUDE (" + ", ".join(f'"{c}"' for c in DROPPED_ARRIVAL_COLUMNS) + ") FROM arrival_records"
+
+
+PROJECT_EXCLUDE_SQL = _project_exclude_sql()
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
+    f'"{c}" AS {ARRIVAL_RENAMES[c]}' if c in ARRIVAL_RENAMES else f'"{c}"' for c in RAW_ARRIVAL_COLUMNS
+) + " FROM arrival_records"
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (" + ", ".join(AIRPORT_DROPPED) + ") FROM airport_codes"
+DERIVE_COLUMNS_SQL = (
+    "SELECT *, TRY_CAST(trim(string_split(coordinates, ',')[1]) AS DOUBLE) AS latitude, "
+    "TRY_CAST(trim(string_split(coordinates, ',')[2]) AS DOUBLE) AS longitude, "
+    "string_split(iso_region, '-')[2] AS state_code FROM airport_codes"
+)

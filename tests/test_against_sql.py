@@ -80,6 +80,10 @@ CASES = {
     "month_token": jobs.MONTH_TOKEN_SQL,
     "join_airport": jobs.JOIN_AIRPORT_SQL,
     "count_rows": jobs.COUNT_ROWS_SQL,
+    "project_exclude": jobs.PROJECT_EXCLUDE_SQL,
+    "drop_columns": jobs.DROP_COLUMNS_SQL,
+    "rename_columns": jobs.RENAME_COLUMNS_SQL,
+    "derive_columns": jobs.DERIVE_COLUMNS_SQL,
     "arrivals_by_airline_month": reports.ARRIVALS_BY_AIRLINE_MONTH_SQL,
     "overstay_rate_by_country": reports.OVERSTAY_RATE_BY_COUNTRY_SQL,
 }
