@@ -85,9 +85,14 @@ def region_state(c: Column | str) -> Column:
     return split_part_or_null(c, "-", 1)
 
 
+def to_double(c: Column | str) -> Column:
+    """Text to a double after trimming spaces; unreadable text gives NULL."""
+    return F.trim(_col(c)).try_cast("double")
+
+
 def coordinate(c: Column | str, index: int) -> Column:
     """Item `index` of a comma-separated coordinate pair as a double, NULL if unreadable."""
-    return F.trim(split_part_or_null(c, ",", index)).try_cast("double")
+    return to_double(split_part_or_null(c, ",", index))
 
 
 def month_token(c: Column | str) -> Column:

@@ -448,6 +448,13 @@ def sas_date(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cast_double(spark: SparkSession, root: str) -> DataFrame:
+    """The text before the first comma of every airfield's coordinates, and that text as a
+    double (padding tolerated, unreadable text NULL)."""
+    first = C.split_part_or_null("coordinates", ",", 0)
+    return catalog.read_airport_codes(spark, root).select("ident", first.alias("text"), C.to_double(first).alias("value"))
+
+
 def split_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """The two parts of every airfield's coordinate text as doubles (NULL when unreadable)."""
     return catalog.read_airport_codes(spark, root).select(
@@ -580,3 +587,7 @@ DERIVE_COLUMNS_SQL = (
     "TRY_CAST(trim(string_split(coordinates, ',')[2]) AS DOUBLE) AS longitude, "
     "string_split(iso_region, '-')[2] AS state_code FROM airport_codes"
 )
+CAST_DOUBLE_SQL = (
+    "SELECT ident, string_split(coordinates, ',')[1] AS text, "
+    "TRY_CAST(trim(string_split(coordinates, ',')[1]) AS DOUBLE) AS value FROM airport_codes"
+)

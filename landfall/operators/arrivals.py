@@ -17,12 +17,16 @@ from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
 AIR = 1
 
 
-def immigration(raw: DataFrame, transport_code: int | None = AIR, keep: tuple[str, ...] = ()) -> DataFrame:
+def immigration(
+    raw: DataFrame, transport_code: int | None = AIR, keep: tuple[str, ...] = (), legacy_admnum: bool = False
+) -> DataFrame:
     """Typed, renamed arrivals of one transport mode (air by default).
 
     One select does the casts and renames, and the mode filter follows it; Catalyst evaluates
     the filter before the projection and the scan reads only the raw columns named here. `keep` carries extra
     input columns (such as a load month) through. Repeated rows stay; nothing is trimmed.
+    Admission numbers exceed 32 bits and are kept as bigint; `legacy_admnum=True` applies the
+    saturating int cast instead, as tables built for 32-bit readers had it.
     """
     out = raw.select(
         cast_int("cicid").alias("cicid"),
@@ -41,7 +45,7 @@ def immigration(raw: DataFrame, transport_code: int | None = AIR, keep: tuple[st
         F.col("visatype"),
         F.col("airline"),
         F.col("fltno"),
-        cast_bigint("admnum").alias("admnum"),
+        (cast_int("admnum") if legacy_admnum else cast_bigint("admnum")).alias("admnum"),
         F.col("matflag"),
         *[F.col(k) for k in keep],
     )

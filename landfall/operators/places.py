@@ -25,12 +25,16 @@ def open_us_airports(airports: DataFrame, country: str = "US") -> DataFrame:
     )
 
 
-def airport_detail(airports: DataFrame, country: str = "US") -> DataFrame:
+def airport_detail(airports: DataFrame, country: str = "US", coordinate_order: str = "as_listed") -> DataFrame:
     """Open airports with their state and coordinates split out.
 
-    The first coordinate is named latitude, the second longitude, in the list's own order
-    (which gives longitude first). Columns other than the known ones pass through.
+    By default the first coordinate is named latitude and the second longitude, in the
+    list's own order (which gives longitude first); `coordinate_order="lon_lat"` reads the
+    pair as longitude, latitude. Columns other than the known ones pass through.
     """
+    if coordinate_order not in ("as_listed", "lon_lat"):
+        raise ValueError(f"coordinate_order must be 'as_listed' or 'lon_lat', not {coordinate_order!r}")
+    lat_index, lon_index = (1, 0) if coordinate_order == "lon_lat" else (0, 1)
     known = {"ident", "type", "name", "elevation_ft", "continent", "iso_country", "iso_region",
              "municipality", "gps_code", "iata_code", "local_code", "coordinates"}
     extra = [c for c in airports.columns if c not in known]
@@ -43,8 +47,8 @@ def airport_detail(airports: DataFrame, country: str = "US") -> DataFrame:
         F.col("iso_country").alias("country"),
         F.col("municipality").alias("city"),
         F.col("iata_code").alias("airport_code"),
-        coordinate("coordinates", 0).alias("latitude"),
-        coordinate("coordinates", 1).alias("longitude"),
+        coordinate("coordinates", lat_index).alias("latitude"),
+        coordinate("coordinates", lon_index).alias("longitude"),
         region_state("iso_region").alias("state_code"),
     )
 

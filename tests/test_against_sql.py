@@ -71,6 +71,7 @@ CASES = {
     "filter_air_arrivals": jobs.FILTER_AIR_ARRIVALS_SQL,
     "filter_open_airports": jobs.FILTER_OPEN_AIRPORTS_SQL,
     "cast_int": jobs.CAST_INT_SQL,
+    "cast_double": jobs.CAST_DOUBLE_SQL,
     "sas_date": jobs.SAS_DATE_SQL,
     "split_coordinates": jobs.SPLIT_COORDINATES_SQL,
     "region_state": jobs.REGION_STATE_SQL,

@@ -89,3 +89,10 @@ def test_competition_rank_matches_sql_rank(spark):
     df = spark.createDataFrame([Row(k=str(i), v=v) for i, v in enumerate([5, 3, 5, 1, 3, 9, 5])])
     got = {r.k: r.rank for r in fact.competition_rank(df, "v").collect()}
     assert got == {"5": 1, "0": 2, "2": 2, "6": 2, "1": 5, "4": 5, "3": 7}
+
+
+def test_legacy_admnum_and_coordinate_order(spark):
+    raw = spark.createDataFrame([raw_row(admnum=55000000000.0)], RAW_ARRIVAL_SCHEMA)
+    assert arrivals.immigration(raw, legacy_admnum=True).first().admnum == 2147483647
+    first = places.airport_detail(_airports(spark), coordinate_order="lon_lat").where("airport_id = 'K1'").first()
+    assert (first.latitude, first.longitude) == (40.5, -70.25)
