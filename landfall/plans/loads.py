@@ -30,7 +30,6 @@ from landfall.plans.storage import (
     write_table,
 )
 from landfall.schemas import CODE_LISTS
-from landfall.session import cut_lineage
 
 IMMIGRATION = "immigration"
 FACT = "imm_city_demographics"
@@ -200,9 +199,10 @@ def _record_completed(spark: SparkSession, warehouse: str, months: list[_dt.date
 def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, months: list[_dt.date]) -> None:
     """Load several months of both tables in one pass each, replacing only those months.
 
-    Every requested month must have incoming arrivals before anything is written. The fact is
-    checkpointed once so its per-month gate and its write read the same rows without joining
-    twice; a month without fact rows fails before the fact table is touched.
+    Every requested month must have incoming arrivals before anything is written, and every
+    month must have fact rows before the fact table is touched. Both gates are count-only
+    queries, so Spark reads just the columns they need (file name and mode for arrivals, join
+    keys and month for the fact) before the full rows are read once for the write.
     """
     if not months:
         return
@@ -218,7 +218,7 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
     stored = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))
     detail = read_stored(spark, warehouse, "airport_detail")
     cities = read_stored(spark, warehouse, "cities_demographics")
-    fact = cut_lineage(spark, imm_city_demographics(stored, detail, cities, keep=("load_month",)), FACT)
+    fact = imm_city_demographics(stored, detail, cities, keep=("load_month",))
     fact_months = {r["load_month"] for r in fact.groupBy("load_month").count().collect()}
     empty = [m for m in months if m not in fact_months]
     if empty:

@@ -1,4 +1,4 @@
-"""Where jobs keep what they write: tables, lineage cuts and streaming state.
+"""Where jobs keep what they write: tables, staging copies and streaming state.
 
 A cluster names a shared folder in `spark.checkpoint.dir`; jobs read it from the session and
 keep their tables below it unless `spark.landfall.warehouse` names another root. Without a
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.landfall.warehouse"
 
@@ -36,16 +36,3 @@ def warehouse_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder of the warehouse for one run of job `name`."""
     return os.path.join(warehouse_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialize `df` in shared storage so later steps reread it instead of recomputing it.
-
-    Uses a reliable checkpoint when the session names a checkpoint folder, else a Parquet
-    table in the warehouse; either survives the loss of the executors that computed it.
-    """
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    path = os.path.join(warehouse_dir(spark), "_lineage", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
