@@ -98,3 +98,14 @@ def test_job_matches_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["immigration", "imm_city_demographics", "top_arrival_cities", "validate_arrival_records"])
 def test_job_matches_sql_smallest_scale(spark, sf0001, name):
     assert_same_rows(getattr(jobs, name)(spark, sf0001), duck(sf0001), CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same checks on the small tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables beside the scale folders")
+    assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), CASES[name])
