@@ -102,3 +102,21 @@ def test_stay_length_by_port_against_exact(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i for i, x in enumerate(values, start=1) if x == v]
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_forecast_backtest_close_to_or_better_than_last_month(spark, sf001):
+    """Hold out December: the fitted forecast's mean absolute error stays within a quarter of
+    the naive forecast that repeats November."""
+    from landfall.operators import models
+
+    imm = jobs.immigration(spark, sf001).where(F.col("year") == 2016)
+    history = imm.where(F.col("month") < 12)
+    forecast = models.forecast_port_arrivals(history)
+    actual = imm.where(F.col("month") == 12).groupBy("airport_code").agg(F.count(F.lit(1)).alias("actual"))
+    naive = history.where(F.col("month") == 11).groupBy("airport_code").agg(F.count(F.lit(1)).alias("last"))
+    scored = forecast.join(actual, "airport_code", "left").join(naive, "airport_code", "left").fillna(0, ["actual", "last"])
+    r = scored.agg(
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("last") - F.col("actual"))).alias("naive"),
+    ).first()
+    assert r.model <= 1.25 * r.naive
