@@ -124,7 +124,8 @@ def demographics_conflicts(demographics: DataFrame) -> DataFrame:
 
 
 def city_race_breakdown(demographics: DataFrame) -> DataFrame:
-    """Persons per race group of each city, one column per group; repeated rows count once."""
+    """Persons per race group of each city, one column per group, summed over distinct rows
+    (an exact repeat of a row counts once); NULL when the city has no row of that group."""
     races = {
         "White": "white",
         "Hispanic or Latino": "hispanic_or_latino",
@@ -132,9 +133,9 @@ def city_race_breakdown(demographics: DataFrame) -> DataFrame:
         "Asian": "asian",
         "American Indian and Alaska Native": "american_indian_alaska_native",
     }
-    rows = demographics.select("city", "state", "total_population", "race", "count").distinct()
+    rows = demographics.distinct()
     aggs = [F.max("total_population").alias("total_population")]
-    aggs += [F.max(F.when(F.col("race") == race, F.col("count"))).alias(name) for race, name in races.items()]
+    aggs += [F.sum(F.when(F.col("race") == race, F.col("count"))).cast("int").alias(name) for race, name in races.items()]
     return rows.groupBy("city", "state").agg(*aggs)
 
 
@@ -248,13 +249,14 @@ FROM g WHERE versions > 1
 """
 
 CITY_RACE_BREAKDOWN_SQL = """
-WITH d AS (SELECT DISTINCT city, state, total_population, race, count FROM city_demographics)
+WITH d AS (SELECT DISTINCT * FROM city_demographics)
 SELECT city, state, max(total_population) AS total_population,
-  max(CASE WHEN race = 'White' THEN count END) AS white,
-  max(CASE WHEN race = 'Hispanic or Latino' THEN count END) AS hispanic_or_latino,
-  max(CASE WHEN race = 'Black or African-American' THEN count END) AS black_or_african_american,
-  max(CASE WHEN race = 'Asian' THEN count END) AS asian,
-  max(CASE WHEN race = 'American Indian and Alaska Native' THEN count END) AS american_indian_alaska_native
+  CAST(sum(CASE WHEN race = 'White' THEN count END) AS INTEGER) AS white,
+  CAST(sum(CASE WHEN race = 'Hispanic or Latino' THEN count END) AS INTEGER) AS hispanic_or_latino,
+  CAST(sum(CASE WHEN race = 'Black or African-American' THEN count END) AS INTEGER) AS black_or_african_american,
+  CAST(sum(CASE WHEN race = 'Asian' THEN count END) AS INTEGER) AS asian,
+  CAST(sum(CASE WHEN race = 'American Indian and Alaska Native' THEN count END) AS INTEGER)
+    AS american_indian_alaska_native
 FROM d GROUP BY city, state
 """
 
