@@ -18,7 +18,7 @@ from landfall.operators import approx, arrivals, fact, labels, models, places, q
 from landfall.plans import incremental, loads
 from landfall.plans.storage import months_of, table_location
 from landfall.session import run_dir
-from landfall.schemas import CODE_LISTS, RAW_ARRIVAL_COLUMNS
+from landfall.schemas import RAW_ARRIVAL_COLUMNS
 from landfall.sources import catalog
 
 DEFAULT_MONTH = _dt.date(2016, 4, 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_bigint, cast_int, sas_date
 from landfall.operators.joins import join_small
-from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
+from landfall.schemas import RAW_ARRIVAL_COLUMNS
 
 AIR = 1
 

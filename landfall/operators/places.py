@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import coordinate, normalize_name, region_state
 from landfall.operators.joins import join_small
-from landfall.schemas import AIRPORT_DETAIL_COLUMNS, CITIES_DEMOGRAPHICS_COLUMNS, CITY_METRIC_COLUMNS
+from landfall.schemas import CITIES_DEMOGRAPHICS_COLUMNS, CITY_METRIC_COLUMNS
 
 
 def open_us_airports(airports: DataFrame, country: str = "US") -> DataFrame:
