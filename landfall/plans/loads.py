@@ -115,14 +115,18 @@ def check_fact_month(spark: SparkSession, warehouse: str, month) -> DataFrame:
     return gate_month(spark, warehouse, FACT, month)
 
 
+def _write_immigration_month(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, month) -> DataFrame:
+    """Write one file month of arrivals into its partition and gate it; returns the gate's row."""
+    m = as_date(month)
+    write_month(immigration(month_input(raw, files, m), keep=("load_month",)), warehouse, IMMIGRATION, m)
+    return gate_month(spark, warehouse, IMMIGRATION, m)
+
+
 def load_month_immigration(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, month) -> DataFrame:
     """Write one file month of arrivals into its partition, then gate it. Returns the month's
     stored rows."""
-    m = as_date(month)
-    rows = immigration(month_input(raw, files, m), keep=("load_month",))
-    write_month(rows, warehouse, IMMIGRATION, m)
-    gate_month(spark, warehouse, IMMIGRATION, m)
-    return read_month(spark, warehouse, IMMIGRATION, m)
+    _write_immigration_month(spark, raw, files, warehouse, month)
+    return read_month(spark, warehouse, IMMIGRATION, month)
 
 
 def build_fact_month(spark: SparkSession, warehouse: str, month, match_state: bool = False) -> DataFrame:
@@ -133,24 +137,29 @@ def build_fact_month(spark: SparkSession, warehouse: str, month, match_state: bo
     return imm_city_demographics(arrivals, detail, cities, match_state=match_state, keep=("load_month",))
 
 
-def load_month_fact(spark: SparkSession, warehouse: str, month, match_state: bool = False) -> DataFrame:
-    """Write one month of the fact table from the stored arrivals month, then gate it."""
+def _write_fact_month(spark: SparkSession, warehouse: str, month, match_state: bool = False) -> DataFrame:
+    """Write one month of the fact table from the stored arrivals month and gate it; returns
+    the gate's row."""
     m = as_date(month)
     write_month(build_fact_month(spark, warehouse, m, match_state), warehouse, FACT, m)
-    gate_month(spark, warehouse, FACT, m)
-    return read_month(spark, warehouse, FACT, m)
+    return gate_month(spark, warehouse, FACT, m)
+
+
+def load_month_fact(spark: SparkSession, warehouse: str, month, match_state: bool = False) -> DataFrame:
+    """Write one month of the fact table from the stored arrivals month, then gate it."""
+    _write_fact_month(spark, warehouse, month, match_state)
+    return read_month(spark, warehouse, FACT, month)
 
 
 def load_month(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, month) -> DataFrame:
     """Load a month's arrivals, gate them, build and write its fact rows, gate those.
 
-    A failed arrivals gate raises before the fact step runs.
+    Each gate counts the month read back from storage; a failed arrivals gate raises before
+    the fact step runs. Returns the two gates' rows.
     """
     m = as_date(month)
-    load_month_immigration(spark, raw, files, warehouse, m)
-    first = check_immigration_month(spark, warehouse, m)
-    load_month_fact(spark, warehouse, m)
-    second = check_fact_month(spark, warehouse, m)
+    first = _write_immigration_month(spark, raw, files, warehouse, m)
+    second = _write_fact_month(spark, warehouse, m)
     return first.union(second)
 
 
