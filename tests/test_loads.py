@@ -81,3 +81,36 @@ def test_load_code_lists_counts_lines(spark, sf0001, scratch_dir):
     lines = jobs.code_lines(spark, sf0001).groupBy("list_name").count().collect()
     names = {"port": "airport", "country": "country", "state": "state", "transport": "transport_type", "visa": "visa_type"}
     assert got == {names[r.list_name]: r["count"] for r in lines}
+
+
+def test_resumed_backfill_equals_uninterrupted(spark, sf0001, scratch_dir):
+    months = [_dt.date(2016, m, 1) for m in range(1, 13)]
+    raw, files = jobs.raw_arrivals(spark, sf0001), jobs.arrival_files(spark, sf0001)
+    lines = jobs.code_lines(spark, sf0001)
+    airports = jobs.catalog.read_airport_codes(spark, sf0001)
+    demographics = jobs.catalog.read_city_demographics(spark, sf0001)
+    whole = os.path.join(scratch_dir, "whole")
+    resumed = os.path.join(scratch_dir, "resumed")
+    loads.backfill(spark, raw, files, lines, airports, demographics, whole, months)
+
+    # A run that completed five months, then stopped while writing the sixth: that month
+    # holds part of its arrivals and no fact rows.
+    loads.backfill(spark, raw, files, lines, airports, demographics, resumed, months[:5])
+    partial = jobs.arrivals.immigration(jobs.arrivals.month_input(raw, files, months[5]))
+    partial.where(F.col("cicid") % 2 == 0).write.parquet(month_location(resumed, "immigration", months[5]))
+    before = canon(storage_month(spark, resumed, months[0]))
+    done_dir = month_location(resumed, "imm_city_demographics", months[0])
+    files_before = sorted(os.listdir(done_dir))
+
+    report = loads.resume_backfill(spark, raw, files, lines, airports, demographics, resumed, months).collect()
+    assert len(report) == 24 and all(r.passed for r in report)
+    for t in ("immigration", "imm_city_demographics"):
+        assert _snapshot(spark, whole, t) == _snapshot(spark, resumed, t)
+    assert canon(storage_month(spark, resumed, months[0])) == before
+    assert sorted(os.listdir(done_dir)) == files_before
+
+
+def storage_month(spark, warehouse, month):
+    from landfall.plans.storage import read_month
+
+    return read_month(spark, warehouse, "immigration", month).collect()
