@@ -127,9 +127,12 @@ def month_input(raw: DataFrame, files: DataFrame, month) -> DataFrame:
         .distinct()
     )
     names = [r["source_file"] for r in regular.select("source_file").limit(PUSHED_FILE_NAMES + 1).collect()]
-    if len(names) <= PUSHED_FILE_NAMES:
+    few = len(names) <= PUSHED_FILE_NAMES
+    if few:
         raw = raw.where(F.col("source_file").isin(names))
-    return join_small(raw, regular, ["source_file"], "inner").withColumnRenamed("file_month", "load_month")
+    # The names just read bound the file list's size, so no second count is needed.
+    joined = join_small(raw, regular, ["source_file"], "inner", known_small=True if few else None)
+    return joined.withColumnRenamed("file_month", "load_month")
 
 
 def stratified_sample(df: DataFrame, row_id_cols: list[str], stratum: str, fraction: float, seed: int) -> DataFrame:

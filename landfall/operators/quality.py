@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_int, mmddyyyy_date, sas_date, whole_number_text
 from landfall.operators.arrivals import file_deliveries, logged_records
-from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, join_salted, join_small
+from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, all_small, join_salted, join_small
 from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
 VALID_MODES = (1.0, 2.0, 3.0, 9.0)
@@ -33,10 +33,11 @@ def rule_flags(raw: DataFrame, ports: DataFrame, states: DataFrame, countries: D
     country_set = _flag_set(
         countries.where(real).select(F.col("country_code").try_cast("int").alias("_cit")), "_cit", "_country_ok"
     )
+    small = all_small([port_set, state_set, country_set])
     df = raw.withColumn("_cit", cast_int("i94cit"))
-    df = join_small(df, port_set, ["i94port"], "left")
-    df = join_small(df, state_set, ["i94addr"], "left")
-    df = join_small(df, country_set, ["_cit"], "left")
+    df = join_small(df, port_set, ["i94port"], "left", known_small=small[0])
+    df = join_small(df, state_set, ["i94addr"], "left", known_small=small[1])
+    df = join_small(df, country_set, ["_cit"], "left", known_small=small[2])
     arr, dep = sas_date("arrdate"), sas_date("depdate")
     lo, hi = BIRTH_YEAR_RANGE
     return df.select(
@@ -128,7 +129,11 @@ def unmatched_arrivals_reasons(imm: DataFrame, detail: DataFrame) -> DataFrame:
     pairs = imm.groupBy("state_code", "airport_code").agg(F.count(F.lit(1)).alias("n"))
     codes = detail.select("airport_code").distinct().withColumn("_code", F.lit(True))
     exact = detail.select("airport_code", "state_code").distinct().withColumn("_pair", F.lit(True))
-    joined = join_small(join_small(pairs, codes, ["airport_code"], "left"), exact, ["airport_code", "state_code"], "left")
+    small = all_small([codes, exact])
+    joined = join_small(
+        join_small(pairs, codes, ["airport_code"], "left", known_small=small[0]),
+        exact, ["airport_code", "state_code"], "left", known_small=small[1],
+    )
     reason = (
         F.when(F.col("state_code").isNull(), "null_state")
         .when(F.col("airport_code").isNull(), "null_port")
