@@ -45,3 +45,14 @@ def test_month_read_prunes_partitions(spark, scratch_dir):
     plan = _plan(month)
     assert "PartitionFilters: [isnotnull(load_month" in plan and "2016-04-01" in plan
     assert month.count() == 1
+
+
+def test_latest_version_limits_rows_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.latest_arrival_version(spark, sf001))
+    assert plan.count("WindowGroupLimit") >= 1
+    assert "SortAggregate" not in plan
+
+
+def test_reports_aggregate_before_shuffling(spark, sf001):
+    plan = _plan(jobs.arrivals_by_port_month(spark, sf001))
+    assert "partial_count" in plan
