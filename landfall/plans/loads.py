@@ -57,14 +57,38 @@ def _write_counted(df: DataFrame, warehouse: str, table: str) -> int:
     return read_stored(df.sparkSession, warehouse, table).count()
 
 
+# Dimension tables are small and independent, so their writes run as concurrent Spark jobs.
+DIMENSION_WRITERS = 4
+
+
+def _dimension_builds(lines: DataFrame, airports: DataFrame, demographics: DataFrame) -> list[tuple[str, DataFrame]]:
+    builds = [(table, build(lines)) for table, build in labels.DIMENSIONS.items()]
+    builds.append(("airport_detail", airport_detail(airports)))
+    builds.append(("cities_demographics", cities_demographics(demographics)))
+    return builds
+
+
+def _write_all(builds: list[tuple[str, DataFrame]], warehouse: str, count: bool) -> list[tuple[str, int]]:
+    """Write each (table, frame) and optionally count it back, several tables at a time."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        table, df = item
+        if count:
+            return table, _write_counted(df, warehouse, table)
+        write_table(df, warehouse, table)
+        return table, -1
+
+    with ThreadPoolExecutor(max_workers=DIMENSION_WRITERS) as pool:
+        return list(pool.map(one, builds))
+
+
 def load_code_lists(spark: SparkSession, lines: DataFrame, warehouse: str) -> DataFrame:
     """Parse the five code lists and replace their tables; a malformed line fails the job
     before any table is replaced. Returns rows written per table."""
     labels.assert_well_formed(lines)
-    rows = []
-    for table, build in labels.DIMENSIONS.items():
-        rows.append((table, _write_counted(build(lines), warehouse, table)))
-    return _counts_frame(spark, rows)
+    builds = [(table, build(lines)) for table, build in labels.DIMENSIONS.items()]
+    return _counts_frame(spark, _write_all(builds, warehouse, count=True))
 
 
 def load_airport_detail(spark: SparkSession, airports: DataFrame, warehouse: str) -> DataFrame:
@@ -81,9 +105,7 @@ def load_dimensions(
 ) -> DataFrame:
     """Rebuild all seven dimension tables in one job; rerunning gives the same tables."""
     labels.assert_well_formed(lines)
-    rows = [(table, _write_counted(build(lines), warehouse, table)) for table, build in labels.DIMENSIONS.items()]
-    rows.append(("airport_detail", _write_counted(airport_detail(airports), warehouse, "airport_detail")))
-    rows.append(("cities_demographics", _write_counted(cities_demographics(demographics), warehouse, "cities_demographics")))
+    rows = _write_all(_dimension_builds(lines, airports, demographics), warehouse, count=True)
     return _counts_frame(spark, rows)
 
 
@@ -92,10 +114,7 @@ def write_dimensions(
 ) -> None:
     """Replace all seven dimension tables without counting them (for loads that only read them)."""
     labels.assert_well_formed(lines)
-    for table, build in labels.DIMENSIONS.items():
-        write_table(build(lines), warehouse, table)
-    write_table(airport_detail(airports), warehouse, "airport_detail")
-    write_table(cities_demographics(demographics), warehouse, "cities_demographics")
+    _write_all(_dimension_builds(lines, airports, demographics), warehouse, count=False)
 
 
 def gate_month(spark: SparkSession, warehouse: str, table: str, month) -> DataFrame:
@@ -165,17 +184,13 @@ def load_month(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse:
 
 def _report(spark: SparkSession, warehouse: str, months: list[_dt.date]) -> DataFrame:
     """Stored rows per requested month of both monthly tables, from one pruned aggregation each."""
-    rows = []
-    for table in (IMMIGRATION, FACT):
-        counts = {
-            r["load_month"]: r["count"]
-            for r in read_stored(spark, warehouse, table)
-            .where(F.col("load_month").isin(months))
-            .groupBy("load_month")
-            .count()
-            .collect()
-        }
-        rows += [(table, m, int(counts.get(m, 0)), counts.get(m, 0) > 0) for m in months]
+    per_table = [
+        read_stored(spark, warehouse, table).where(F.col("load_month").isin(months))
+        .groupBy("load_month").count().withColumn("table_name", F.lit(table))
+        for table in (IMMIGRATION, FACT)
+    ]
+    counts = {(r["table_name"], r["load_month"]): r["count"] for r in per_table[0].unionByName(per_table[1]).collect()}
+    rows = [(table, m, int(counts.get((table, m), 0)), counts.get((table, m), 0) > 0) for table in (IMMIGRATION, FACT) for m in months]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
