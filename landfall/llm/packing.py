@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.staging import Staging
+from landfall.llm.texts import kept_by_worker
 
 #: Tasks whose leftovers are merged together: at most this many times `windows` windows in one group.
 MERGED_TASKS = 64
+#: Texts encoded together.
+TOGETHER = 1024
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 Encoder = Callable[[list], list]
@@ -42,20 +46,27 @@ class WordEncoder:
     PLAIN = re.compile(r"[\t\n\v\f\r -~¡«»¿À-ÿ]*")
     WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
     #: Strings kept, and words encoded in one call.
-    KEPT, CALL = 500_000, 4096
+    KEPT, CALL = 1_000_000, 4096
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-        self.whole, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.path, self.whole, self.words = path, None, Tokenizer.from_file(path)
         self.words.normalizer = normalizers.Sequence([])
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
-        vocabulary = self.whole.get_vocab()
+        vocabulary = self.words.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
+    def _whole(self, text: str) -> np.ndarray:
+        if self.whole is None:
+            from tokenizers import Tokenizer
+
+            self.whole = Tokenizer.from_file(self.path)
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.dtype("<u4"))
+
     def _learn(self, strings: list[str]) -> None:
         parts = [self.WORDS.findall(x) for x in strings]
         words, ids_of = list({w for part in parts for w in part}), {}
@@ -78,13 +89,16 @@ class WordEncoder:
             self._learn(list(new))
         known = self.known.__getitem__
         return [
-            np.frombuffer(b"".join(map(known, strings)), np.dtype("<u4"))
-            if strings is not None
-            else np.array(self.whole.encode(text or "", add_special_tokens=False).ids, np.dtype("<u4"))
+            np.frombuffer(b"".join(map(known, strings)), np.dtype("<u4")) if strings is not None else self._whole(text or "")
             for text, strings in zip(texts, plain)
         ]
 
 
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words between the tasks of a worker."""
+    return kept_by_worker(f"word encoder {path}", partial(WordEncoder, path))
+
+
 class Windows:
     """Open windows of `size` tokens that documents are placed in."""
 
@@ -174,8 +188,8 @@ def pack(
 
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i in range(0, len(keys), 256):
-                ids = encode(texts[i : i + 256])
+            for i in range(0, len(keys), TOGETHER):
+                ids = encode(texts[i : i + TOGETHER])
                 found = [row for key, x in zip(keys[i:], ids) for row in windows.place(key, np.append(x, np.uint32(end_id)).astype("<u4"))]
                 if found:
                     yield batch_of(found)

@@ -87,7 +87,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents as pieces of token sequences of 4096."""
-    return packing.pack(docs, Staging(spark, "packing"), partial(packing.WordEncoder, _tokenizer("word_bpe_49k.json")), END_ID)
+    return packing.pack(docs, Staging(spark, "packing"), partial(packing.word_encoder, _tokenizer("word_bpe_49k.json")), END_ID)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+def kept_by_worker(name: str, make: Callable[[], object]) -> object:
+    """What `make` returns, made once in a Python worker and used again by its later tasks.
+
+    Functions travel by value, so a global of their own module does not outlive a task.
+    """
+    store = sys.modules.setdefault("landfall_worker_store", ModuleType("landfall_worker_store")).__dict__
+    if name not in store:
+        store[name] = make()
+    return store[name]
+
+
 TextFunction = Callable[[list], Sequence[Sequence]]
 
 
