@@ -94,9 +94,9 @@ class WordEncoder:
         ]
 
 
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of a tokenizer file, kept with its words between the tasks of a worker."""
-    return kept_by_worker(f"word encoder {path}", partial(WordEncoder, path))
+def word_encoder(path: str, run: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept with its words between a worker's tasks of one run."""
+    return kept_by_worker(run, partial(WordEncoder, path))
 
 
 class Windows:

@@ -87,7 +87,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents as pieces of token sequences of 4096."""
-    return packing.pack(docs, Staging(spark, "packing"), partial(packing.word_encoder, _tokenizer("word_bpe_49k.json")), END_ID)
+    staging = Staging(spark, "packing")
+    encoder = partial(packing.word_encoder, _tokenizer("word_bpe_49k.json"), staging.folder)
+    return packing.pack(docs, staging, encoder, END_ID)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:

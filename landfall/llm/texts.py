@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-def kept_by_worker(name: str, make: Callable[[], object]) -> object:
-    """What `make` returns, made once in a Python worker and used again by its later tasks.
+def kept_by_worker(run: str, make: Callable[[], object]) -> object:
+    """What `make` returns, made once in a Python worker and used again by its later tasks of `run`.
 
-    Functions travel by value, so a global of their own module does not outlive a task.
+    Functions travel by value, so a global of their own module does not outlive a task. Only the
+    latest run's object is kept, which bounds the memory that it holds.
     """
     store = sys.modules.setdefault("landfall_worker_store", ModuleType("landfall_worker_store")).__dict__
-    if name not in store:
-        store[name] = make()
-    return store[name]
+    if store.get("run") != run:
+        store.update(run=run, kept=make())
+    return store["kept"]
 
 
 TextFunction = Callable[[list], Sequence[Sequence]]
