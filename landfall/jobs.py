@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.functions import columns as C
@@ -196,11 +197,12 @@ def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_sample_arrivals(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A 1% Bernoulli sample within each port; each row is identified by its file position."""
-    raw = raw_arrivals(spark, root).selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _row")
-    imm = arrivals.immigration(raw, keep=("_path", "_row"))
-    sample = arrivals.stratified_sample(imm, ["_path", "_row"], "airport_code", fraction, seed)
-    return sample.drop("_path", "_row")
+    """A 1% Bernoulli sample within each port. A row is identified by its content and its number
+    among identical rows, so the same records give the same sample wherever they are stored."""
+    imm = immigration(spark, root)
+    content = imm.withColumn("_content", F.xxhash64(*imm.columns))
+    numbered = content.withColumn("_copy", F.row_number().over(W.partitionBy("_content").orderBy("_content")))
+    return arrivals.stratified_sample(numbered, ["_content", "_copy"], "airport_code", fraction, seed).drop("_content", "_copy")
 
 
 # Places and demographics ------------------------------------------------------------------
@@ -363,10 +365,12 @@ def load_month_fact(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehou
     return loads.load_month_fact(spark, warehouse, month)
 
 
-def load_month(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: str | None = None) -> DataFrame:
-    """The monthly entry point; dimensions are built first when the warehouse lacks them."""
+def load_month(
+    spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: str | None = None, refresh_dimensions: bool = True
+) -> DataFrame:
+    """The monthly entry point; dimensions are rebuilt first, so changed lists show in the month."""
     warehouse = warehouse or run_dir(spark, "month")
-    if not loads.table_exists(spark, warehouse, "airport_detail"):
+    if refresh_dimensions:
         write_dimensions(spark, root, warehouse)
     return loads.load_month(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse, month)
 

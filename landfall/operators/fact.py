@@ -67,17 +67,10 @@ def imm_city_demographics(
 def competition_rank(df: DataFrame, value: str, partition: tuple[str, ...] = ()) -> DataFrame:
     """Add `rank`: 1 plus the number of rows of the partition with a larger `value`.
 
-    Ranks come from a histogram of the values rather than a sort of all rows: rows with equal
-    value share a rank, so only the distinct values need ordering. With values that are
-    counts summing to N, there are at most sqrt(2N) distinct values per partition, so the
-    window over them stays small; the ranks join back on the value.
+    The window orders the rows of a partition in one task, so `df` is to be an aggregate whose
+    size the data does not drive, such as one row per city or port.
     """
-    hist = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = W.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(W.unboundedPreceding, -1)
-    ranks = hist.select(
-        *partition, value, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("rank")
-    )
-    return df.join(ranks, [*partition, value], "inner")
+    return df.withColumn("rank", F.rank().over(W.partitionBy(*partition).orderBy(F.col(value).desc())))
 
 
 def top_arrival_cities(fact: DataFrame) -> DataFrame:

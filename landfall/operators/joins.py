@@ -50,13 +50,14 @@ def join_small(
 
     The small side is broadcast when a bounded count shows at most `max_broadcast_rows` rows
     (`known_small` passes the result of a count the caller already made). Otherwise the join
-    shuffles both sides, with hot keys of the large side salted.
+    shuffles both sides, with hot keys of the large side salted. Semi and anti joins add no rows,
+    so beyond the bound they are plain shuffle joins.
     """
     if known_small is None:
         known_small = row_count_at_most(small, max_broadcast_rows)
     if known_small:
         return large.join(F.broadcast(small), on, how)
-    if isinstance(on, Column):
+    if isinstance(on, Column) or how not in ("inner", "left"):
         return large.join(small, on, how)
     return join_salted(large, small, list(on), how, salts=salts)
 
@@ -103,18 +104,22 @@ def join_salted(
 
     Rows of a hot key get a salt from a hash of their own columns, so a recomputed task
     (after a lost executor) reproduces the same split. Rows of `small` with a hot key are
-    copied once per salt; all other rows keep salt 0. Supports inner and left joins.
+    copied once per salt; all other rows keep salt 0. Rows of `large` with a NULL key match
+    nothing, so they are spread too. Supports inner and left joins.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"join_salted supports inner and left joins, not {how}")
     hot = F.broadcast(hot_keys(large, keys, share))  # at most 1/share rows
     salt_range = F.sequence(F.lit(0), F.lit(salts - 1))
     large_cols = [F.col(c) for c in large.columns]
+    spread = F.coalesce("_hot", F.lit(False))
+    for k in keys:
+        spread = spread | F.col(k).isNull()
     salted_large = (
         large.join(hot, list(keys), "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*large_cols), F.lit(salts))).otherwise(F.lit(0)),
+            F.when(spread, F.pmod(F.xxhash64(*large_cols), F.lit(salts))).otherwise(F.lit(0)),
         )
         .drop("_hot")
     )

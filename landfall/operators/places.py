@@ -84,7 +84,7 @@ def airport_coordinate_issues(airports: DataFrame) -> DataFrame:
         F.when(region_state("iso_region").isNull(), F.lit("no_region_state")),
     )
     return (
-        airports.select("ident", "coordinates", "iso_region", F.array_compact(problems).alias("problems"))
+        airports.select("ident", "coordinates", "iso_region", F.array_sort(F.array_compact(problems)).alias("problems"))
         .where(F.size("problems") > 0)
     )
 
@@ -203,11 +203,11 @@ FROM airport_codes WHERE iso_country = 'US' GROUP BY ALL
 
 AIRPORT_COORDINATE_ISSUES_SQL = """
 WITH p AS (
-  SELECT ident, coordinates, iso_region, list_filter([
+  SELECT ident, coordinates, iso_region, list_sort(list_filter([
     CASE WHEN NOT contains(coordinates, ',') THEN 'one_part' END,
     CASE WHEN len(list_filter(string_split(coordinates, ','), lambda x: TRY_CAST(trim(x) AS DOUBLE) IS NULL)) > 0
          THEN 'bad_number' END,
-    CASE WHEN string_split(iso_region, '-')[2] IS NULL THEN 'no_region_state' END], lambda x: x IS NOT NULL) AS problems
+    CASE WHEN string_split(iso_region, '-')[2] IS NULL THEN 'no_region_state' END], lambda x: x IS NOT NULL)) AS problems
   FROM airport_codes)
 SELECT * FROM p WHERE len(problems) > 0
 """

@@ -26,10 +26,10 @@ def arrivals_by_port_month(imm: DataFrame) -> DataFrame:
 
 
 def _code_names(dim: DataFrame, code_col: str, name_col: str, out_name: str) -> DataFrame:
-    """A label table keyed by its code read as an integer; unreadable codes drop out."""
-    return dim.select(F.col(code_col).try_cast("int").alias("_code"), F.col(name_col).alias(out_name)).where(
-        F.col("_code").isNotNull()
-    )
+    """One label per code, read as an integer; unreadable codes drop out. Of several labels for
+    a code, the first in order is taken, so that labels never multiply report rows."""
+    names = dim.select(F.col(code_col).try_cast("int").alias("_code"), F.col(name_col).alias(out_name))
+    return names.where(F.col("_code").isNotNull()).groupBy("_code").agg(F.min(out_name).alias(out_name))
 
 
 def _label(counts: DataFrame, names: DataFrame, key: str) -> DataFrame:
@@ -51,7 +51,8 @@ def arrivals_by_visa_month(imm: DataFrame, visa: DataFrame) -> DataFrame:
 
 def arrivals_by_state_month(imm: DataFrame, state: DataFrame) -> DataFrame:
     counts = imm.groupBy("year", "month", "state_code").agg(_rows().alias("arrivals"))
-    return join_small(counts, state.select("state_code", "state_name"), ["state_code"], "left").select(
+    names = state.groupBy("state_code").agg(F.min("state_name").alias("state_name"))
+    return join_small(counts, names, ["state_code"], "left").select(
         "year", "month", "state_code", "state_name", "arrivals"
     )
 
@@ -118,20 +119,18 @@ def top_ports_per_month(imm: DataFrame, top: int = 10) -> DataFrame:
 def port_month_over_month(imm: DataFrame) -> DataFrame:
     """Each port's monthly arrivals with those of the calendar month before.
 
-    The previous month is found by joining the monthly counts to themselves one month later,
-    which shuffles only the aggregated counts.
+    Arrivals are aggregated once; the windows see only the counts, one per port and month.
     """
     counts = (
-        imm.where(F.col("airport_code").isNotNull())
-        .groupBy("airport_code", "year", "month")
+        imm.groupBy("airport_code", "year", "month")
         .agg(_rows().alias("arrivals"))
         .withColumn("_mi", month_index("year", "month"))
+        .withColumn("_first", F.min("_mi").over(W.partitionBy(F.lit(0))))
+        .where(F.col("airport_code").isNotNull())
     )
-    first_month = imm.agg(F.min(month_index("year", "month"))).first()[0]
-    prev = counts.select("airport_code", (F.col("_mi") + 1).alias("_mi"), F.col("arrivals").alias("_prev"))
-    joined = counts.join(prev, ["airport_code", "_mi"], "left")
-    prev_arrivals = F.when(F.col("_mi") - 1 >= F.lit(first_month), F.coalesce(F.col("_prev"), F.lit(0)).cast("bigint"))
-    return joined.select(
+    month_before = W.partitionBy("airport_code").orderBy("_mi").rangeBetween(-1, -1)
+    prev_arrivals = F.when(F.col("_mi") > F.col("_first"), F.coalesce(F.sum("arrivals").over(month_before), F.lit(0)).cast("bigint"))
+    return counts.select(
         "airport_code", "year", "month", "arrivals", prev_arrivals.alias("prev_arrivals"),
         (F.col("arrivals") - prev_arrivals).alias("change"),
     )

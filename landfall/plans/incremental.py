@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from landfall.operators.arrivals import file_deliveries, immigration, latest_row_per_record
 from landfall.operators.joins import join_small
-from landfall.plans.storage import table_location, write_months
+from landfall.plans.storage import table_location, write_month, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType())])
@@ -100,7 +100,12 @@ def upsert_resent_arrivals(
         # Stage the rewritten months first: a job may not overwrite the files it reads.
         staging = table_location(warehouse, f"_staging_{table}_{uuid.uuid4().hex[:12]}")
         merged.write.partitionBy("load_month").parquet(staging)
-        write_months(spark.read.parquet(staging), warehouse, table)
+        staged = spark.read.schema(merged.schema).parquet(staging)
+        filled = {r["load_month"] for r in staged.select("load_month").distinct().collect()}
+        if filled:
+            write_months(staged, warehouse, table)
+        for month in sorted(months - filled):  # a month that corrections left without any row
+            write_month(staged.limit(0), warehouse, table, month)
         _remove_own_folder(spark, staging)
     return spark.read.parquet(path)
 

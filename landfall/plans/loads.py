@@ -35,6 +35,8 @@ IMMIGRATION = "immigration"
 FACT = "imm_city_demographics"
 PROGRESS = "_backfill_progress"
 
+# Months that a backfill reads in one pass over the arrivals and notes as complete together.
+MONTHS_AT_ONCE = 6
 TABLE_COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 REPORT_SCHEMA = T.StructType(
     [
@@ -137,6 +139,7 @@ def check_fact_month(spark: SparkSession, warehouse: str, month) -> DataFrame:
 def _write_immigration_month(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, month) -> DataFrame:
     """Write one file month of arrivals into its partition and gate it; returns the gate's row."""
     m = as_date(month)
+    _note_progress(spark, warehouse, [m], completed=False)
     write_month(immigration(month_input(raw, files, m), keep=("load_month",)), warehouse, IMMIGRATION, m)
     return gate_month(spark, warehouse, IMMIGRATION, m)
 
@@ -161,7 +164,9 @@ def _write_fact_month(spark: SparkSession, warehouse: str, month, match_state: b
     the gate's row."""
     m = as_date(month)
     write_month(build_fact_month(spark, warehouse, m, match_state), warehouse, FACT, m)
-    return gate_month(spark, warehouse, FACT, m)
+    gate = gate_month(spark, warehouse, FACT, m)
+    _note_progress(spark, warehouse, [m], completed=True)
+    return gate
 
 
 def load_month_fact(spark: SparkSession, warehouse: str, month, match_state: bool = False) -> DataFrame:
@@ -208,16 +213,17 @@ def _progress_path(warehouse: str) -> str:
 
 
 def completed_months(spark: SparkSession, warehouse: str) -> set[_dt.date]:
-    """Months whose both tables were written and gated by an earlier run."""
+    """Months whose both tables were written and gated, and not been touched since."""
     if not table_exists(spark, warehouse, PROGRESS):
         return set()
-    done = spark.read.parquet(_progress_path(warehouse)).select("load_month").distinct()
-    return {r["load_month"] for r in done.collect()}
+    last = spark.read.parquet(_progress_path(warehouse)).groupBy("load_month").agg(F.max_by("completed", "noted_at").alias("completed"))
+    return {r["load_month"] for r in last.where("completed").collect()}
 
 
-def _record_completed(spark: SparkSession, warehouse: str, months: list[_dt.date]) -> None:
-    done = spark.createDataFrame([(m,) for m in months], T.StructType([T.StructField("load_month", T.DateType())]))
-    done.withColumn("completed_at", F.current_timestamp()).write.mode("append").parquet(_progress_path(warehouse))
+def _note_progress(spark: SparkSession, warehouse: str, months: list[_dt.date], completed: bool) -> None:
+    """Note that months are complete, or are about to be rewritten; the last note of a month counts."""
+    noted = spark.createDataFrame([(m,) for m in months], T.StructType([T.StructField("load_month", T.DateType())]))
+    noted.select("load_month", F.lit(completed).alias("completed"), F.current_timestamp().alias("noted_at")).coalesce(1).write.mode("append").parquet(_progress_path(warehouse))
 
 
 def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, months: list[_dt.date]) -> None:
@@ -237,6 +243,7 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
     missing = [m for m in months if m not in present]
     if missing:
         raise DataQualityError(f"no incoming arrivals for {', '.join(m.isoformat() for m in missing)}")
+    _note_progress(spark, warehouse, months, completed=False)
     write_months(incoming, warehouse, IMMIGRATION)
 
     stored = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))
@@ -250,25 +257,33 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
     write_months(fact, warehouse, FACT)
 
 
+def _load_in_batches(
+    spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, months: list[_dt.date], at_once: int
+) -> None:
+    """Load, gate and note `at_once` months after another, so that a stop loses at most those."""
+    for i in range(0, len(months), at_once):
+        some = months[i : i + at_once]
+        load_months(spark, raw, files, warehouse, some)
+        failed = [r for r in _report(spark, warehouse, some).collect() if not r["passed"]]
+        if failed:
+            raise DataQualityError(f"empty months after load: {failed}")
+        _note_progress(spark, warehouse, some, completed=True)
+
+
 def backfill(
     spark: SparkSession, raw: DataFrame, files: DataFrame, lines: DataFrame, airports: DataFrame,
-    demographics: DataFrame, warehouse: str, months: list[_dt.date],
+    demographics: DataFrame, warehouse: str, months: list[_dt.date], at_once: int = MONTHS_AT_ONCE,
 ) -> DataFrame:
-    """Build dimensions once, load the months, record them as completed, report 2 rows per month."""
+    """Build dimensions once, load the months in batches, report 2 rows per month."""
     months = [as_date(m) for m in months]
     write_dimensions(spark, lines, airports, demographics, warehouse)
-    load_months(spark, raw, files, warehouse, months)
-    report = _report(spark, warehouse, months)
-    failed = [r for r in report.collect() if not r["passed"]]
-    if failed:
-        raise DataQualityError(f"empty months after load: {failed}")
-    _record_completed(spark, warehouse, months)
-    return report
+    _load_in_batches(spark, raw, files, warehouse, months, at_once)
+    return _report(spark, warehouse, months)
 
 
 def resume_backfill(
     spark: SparkSession, raw: DataFrame, files: DataFrame, lines: DataFrame, airports: DataFrame,
-    demographics: DataFrame, warehouse: str, months: list[_dt.date],
+    demographics: DataFrame, warehouse: str, months: list[_dt.date], at_once: int = MONTHS_AT_ONCE,
 ) -> DataFrame:
     """Finish a stopped backfill: months recorded as completed stay untouched; partly written
     or missing months are loaded again whole (each replaces its own partition)."""
@@ -278,11 +293,7 @@ def resume_backfill(
     if todo:
         if not all(table_exists(spark, warehouse, t) for t in (*labels.DIMENSIONS, "airport_detail", "cities_demographics")):
             write_dimensions(spark, lines, airports, demographics, warehouse)
-        load_months(spark, raw, files, warehouse, todo)
-        report = _report(spark, warehouse, todo)
-        if any(not r["passed"] for r in report.collect()):
-            raise DataQualityError("empty months after resumed load")
-        _record_completed(spark, warehouse, todo)
+        _load_in_batches(spark, raw, files, warehouse, todo, at_once)
     return _report(spark, warehouse, months)
 
 

@@ -41,3 +41,10 @@ def test_join_small_falls_back_beyond_the_bound(spark):
     plain = big.join(small, ["k"], "inner").select("k", "v", "w")
     fallback = join_small(big, small, ["k"], "inner", max_broadcast_rows=2).select("k", "v", "w")
     assert canon(fallback.collect()) == canon(plain.collect())
+
+
+def test_semi_and_anti_joins_work_beyond_the_bound(spark):
+    big, small = _skewed(spark)
+    for how in ("left_semi", "left_anti"):
+        plain = big.join(small, ["k"], how)
+        assert canon(join_small(big, small, ["k"], how, max_broadcast_rows=2).collect()) == canon(plain.collect())

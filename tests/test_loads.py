@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall import jobs
+from landfall.operators.arrivals import immigration as IMMIGRATION
 from landfall.plans import incremental, loads
 from landfall.plans.storage import DataQualityError, month_location, read_stored
+from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
-from conftest import canon
+from conftest import RAW_TABLES, canon
 
 APRIL = _dt.date(2016, 4, 1)
 
@@ -114,3 +116,52 @@ def storage_month(spark, warehouse, month):
     from landfall.plans.storage import read_month
 
     return read_month(spark, warehouse, "immigration", month).collect()
+
+
+def test_a_stopped_rerun_is_loaded_again_by_a_resume(spark, sf0001, scratch_dir, monkeypatch):
+    jobs.backfill_year(spark, sf0001, warehouse=scratch_dir)
+    before = {t: _snapshot(spark, scratch_dir, t) for t in ("immigration", "imm_city_demographics")}
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(loads, "immigration", lambda rows, **kwargs: IMMIGRATION(rows, **kwargs).limit(3))
+        m.setattr(loads, "_write_fact_month", stop)
+        with pytest.raises(RuntimeError):
+            jobs.rerun_month(spark, sf0001, scratch_dir, APRIL)
+    assert loads.completed_months(spark, scratch_dir) == {_dt.date(2016, m, 1) for m in range(1, 13)} - {APRIL}
+    jobs.resume_backfill(spark, sf0001, scratch_dir)
+    assert before == {t: _snapshot(spark, scratch_dir, t) for t in ("immigration", "imm_city_demographics")}
+
+
+def test_a_loaded_month_counts_as_complete(spark, sf0001, scratch_dir):
+    jobs.load_month(spark, sf0001, APRIL, warehouse=scratch_dir)
+    assert loads.completed_months(spark, scratch_dir) == {APRIL}
+
+
+def test_a_correction_can_leave_a_month_without_rows(spark, scratch_dir):
+    march = _dt.date(2016, 3, 1)
+    # Made-up records: the only air arrival of March turns out to have come by sea.
+    delivered = _dt.datetime(2016, 4, 2)
+    log = [("regular.dat", march, delivered, "regular"), ("resent.dat", march, delivered + _dt.timedelta(60), "resend")]
+    files = spark.createDataFrame(log, "source_file string, file_month date, delivered_at timestamp, kind string")
+    blank = {f.name: None for f in RAW_ARRIVAL_SCHEMA.fields} | {"cicid": 7.0, "i94mon": 3.0, "i94yr": 2016.0}
+    rows = [blank | {"i94mode": 1.0, "source_file": "regular.dat"}, blank | {"i94mode": 2.0, "source_file": "resent.dat"}]
+    raw = spark.createDataFrame([tuple(r[f.name] for f in RAW_ARRIVAL_SCHEMA.fields) for r in rows], RAW_ARRIVAL_SCHEMA)
+    loads.load_month_immigration(spark, raw, files, scratch_dir, march)
+    assert incremental.upsert_resent_arrivals(spark, raw, files, scratch_dir).count() == 0
+    assert incremental.upsert_resent_arrivals(spark, raw, files, scratch_dir).count() == 0
+
+
+def test_changed_airports_show_in_the_next_month(spark, sf0001, scratch_dir):
+    root, warehouse = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "warehouse")
+    for table in RAW_TABLES:
+        spark.read.parquet(os.path.join(sf0001, f"{table}.parquet")).write.parquet(os.path.join(root, f"{table}.parquet"))
+    jobs.load_month(spark, root, APRIL, warehouse=warehouse)
+    airports = spark.read.parquet(os.path.join(sf0001, "airport_codes.parquet")).withColumn("name", F.lit("Renamed"))
+    airports.write.mode("overwrite").parquet(os.path.join(root, "airport_codes.parquet"))
+    jobs.load_month(spark, root, "2016-05-01", warehouse=warehouse)
+    fact = read_stored(spark, warehouse, "imm_city_demographics")
+    names = {r.load_month.month: r.names for r in fact.groupBy("load_month").agg(F.collect_set("airport_name").alias("names")).collect()}
+    assert names[5] == ["Renamed"] and "Renamed" not in names[4]

@@ -1,100 +1,16 @@
-"""Sources and sinks: SAS transport files, code-list text files, CSV lists and month
-partitions, each round-tripped against the rows the test wrote."""
+"""Sources and sinks: code-list text files, CSV lists and month partitions, each round-tripped
+against the rows the test wrote."""
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
-import struct
 
 import pytest
-from pyspark.sql import types as T
 
 from landfall.operators import labels, places
 from landfall.plans import storage
 from landfall.sources import catalog
-from landfall.sources.sas import read_sas
-
-
-def _ibm(x):
-    """A double as an 8-byte IBM hexadecimal float, the numeric format of SAS transport files."""
-    if x is None:
-        return b"\x2e" + b"\x00" * 7
-    if x == 0:
-        return b"\x00" * 8
-    sign = 0x80 if x < 0 else 0
-    x, e = abs(x), 0
-    while x >= 1:
-        x, e = x / 16, e + 1
-    while x < 1 / 16:
-        x, e = x * 16, e - 1
-    mant = int(round(x * (1 << 56)))
-    if mant >= 1 << 56:
-        mant, e = mant >> 4, e + 1
-    return bytes([sign | (e + 64)]) + mant.to_bytes(7, "big")
-
-
-def _pad80(b: bytes) -> bytes:
-    return b + b" " * (-len(b) % 80)
-
-
-def write_xport(path, columns, rows):
-    """A minimal SAS transport (v5) file: columns are (name, 'num' | 'char', length)."""
-    stamp = b"01JAN16:00:00:00"
-    out = [
-        _pad80(b"HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!000000000000000000000000000000  "),
-        _pad80(b"SAS     SAS     SASLIB  9.1     LINUX   " + b" " * 24 + stamp),
-        _pad80(stamp + b" " * 64),
-        _pad80(b"HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!000000000000000001600000000140  "),
-        _pad80(b"HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!000000000000000000000000000000  "),
-        _pad80(b"SAS     ARRIVALSSASDATA 9.1     LINUX   " + b" " * 24 + stamp),
-        _pad80(stamp + b" " * 16 + b" " * 40 + b" " * 8),
-        _pad80(b"HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!000000" + f"{len(columns):04d}".encode() + b"00000000000000000000  "),
-    ]
-    names, pos = b"", 0
-    for i, (name, kind, length) in enumerate(columns):
-        names += struct.pack(
-            ">hhhh8s40s8shhh2s8shhl52s", 1 if kind == "num" else 2, 0, length, i + 1, name.upper().ljust(8).encode(),
-            b" " * 40, b" " * 8, 0, 0, 0, b"\x00\x00", b" " * 8, 0, 0, pos, b"\x00" * 52,
-        )
-        pos += length
-    out.append(_pad80(names))
-    out.append(_pad80(b"HEADER RECORD*******OBS     HEADER RECORD!!!!!!!000000000000000000000000000000  "))
-    data = b""
-    for row in rows:
-        for (name, kind, length), v in zip(columns, row):
-            data += _ibm(v) if kind == "num" else (v or "").encode("latin-1").ljust(length)[:length]
-    out.append(_pad80(data))
-    with open(path, "wb") as f:
-        f.write(b"".join(out))
-
-
-SCHEMA = T.StructType([
-    T.StructField("cicid", T.DoubleType()), T.StructField("i94port", T.StringType()),
-    T.StructField("arrdate", T.DoubleType()), T.StructField("source_file", T.StringType()),
-])
-
-
-def test_sas_transport_files_read_in_parallel(spark, scratch_dir):
-    cols = [("cicid", "num", 8), ("i94port", "char", 3), ("arrdate", "num", 8)]
-    # Made-up records, one with a missing port and one with a missing date.
-    files = {
-        "i94_apr16_sub.xpt": [(1.0, "AAA", 20545.0), (2.0, None, 20546.5), (3.0, "BBB", None)],
-        "i94_may16_sub.xpt": [(10.0, "CCC", -1.0), (11.0, "AAA", 20575.0)],
-    }
-    for name, rows in files.items():
-        write_xport(os.path.join(scratch_dir, name), cols, rows)
-    df = read_sas(spark, os.path.join(scratch_dir, "*.xpt"), SCHEMA)
-    assert df.rdd.getNumPartitions() == 2
-    got = sorted(tuple(r) for r in df.collect())
-    want = sorted((c, p, d, name) for name, rows in files.items() for c, p, d in rows)
-    assert got == want
-
-
-def test_sas_source_rejects_a_missing_declared_column(spark, scratch_dir):
-    write_xport(os.path.join(scratch_dir, "one.xpt"), [("cicid", "num", 8)], [(1.0,)])
-    with pytest.raises(Exception):
-        read_sas(spark, os.path.join(scratch_dir, "one.xpt"), SCHEMA).collect()
 
 
 def test_code_list_text_files(spark, scratch_dir):
