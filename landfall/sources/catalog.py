@@ -7,12 +7,18 @@ lazy DataFrames, so Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.schemas import ARRIVAL_FILES_SCHEMA, RAW_ARRIVAL_SCHEMA
 
+if TYPE_CHECKING:
+    import pyarrow as pa
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -23,20 +29,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def check_declared_schema(spark: SparkSession, path: str, schema) -> None:
-    """Fail when the files at `path` lack a declared column or carry it with another type."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = []
-    for field in schema.fields:
-        if field.name not in found:
-            problems.append(f"missing column {field.name}")
-        elif found[field.name] != field.dataType:
-            problems.append(
-                f"column {field.name} is {found[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise ValueError(f"{path}: " + "; ".join(problems))
+def check_declared_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail when any file at `path` lacks a declared column or carries it with another type.
+
+    The executors read the files' footers, and the error names files and columns (at most five). A
+    column that the folder names hold, as in a partitioned table, need not be in the files.
+    """
+    declared = {f.name: f.dataType.simpleString() for f in schema.fields}
+
+    def problems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import re
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow.fs import FileSystem
+        from pyspark.sql.pandas.types import from_arrow_type
+
+        for batch in batches:
+            found = []
+            for file in batch.column(0).to_pylist():
+                store, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", file)))
+                with store.open_input_file(name) as data:
+                    own = {f.name: from_arrow_type(f.type).simpleString() for f in pq.read_schema(data)}
+                for column, kind in declared.items():
+                    if column not in own and f"/{column}=" not in file:
+                        found.append(f"{file}: missing column {column}")
+                    elif own.get(column, kind) != kind:
+                        found.append(f"{file}: column {column} is {own[column]}, declared {kind}")
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["problem"])
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    if wrong := [r["problem"] for r in files.select("path").mapInArrow(problems, "problem string").limit(5).collect()]:
+        raise ValueError("; ".join(wrong))
 
 
 def read_arrival_records(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:

@@ -61,3 +61,15 @@ def test_declared_schema_check(spark, scratch_dir):
     spark.createDataFrame([("1",)], "cicid string").write.parquet(path)
     with pytest.raises(ValueError, match="cicid"):
         catalog.check_declared_schema(spark, path, catalog.RAW_ARRIVAL_SCHEMA)
+
+
+@pytest.mark.parametrize("odd_file", ["a", "b"])
+def test_every_file_is_checked_against_the_declared_schema(spark, sf0001, scratch_dir, odd_file):
+    rows = catalog.read_arrival_records(spark, sf0001, validate=False).limit(5).coalesce(1)
+    for change in (lambda df: df.drop("admnum"), lambda df: df.withColumn("admnum", df["admnum"].cast("string"))):
+        root = os.path.join(scratch_dir, str(len(os.listdir(scratch_dir))))
+        for name in ("a", "b"):
+            part = change(rows) if name == odd_file else rows
+            part.write.mode("append").parquet(os.path.join(root, "arrival_records.parquet", name))
+        with pytest.raises(ValueError, match=f"/{odd_file}/.*admnum"):
+            catalog.read_arrival_records(spark, root)
