@@ -13,13 +13,15 @@ from landfall.llm import exact_dedup, line_rules, quality, simhash
 from landfall.llm.queries import QUALITY_THRESHOLD, pack_documents
 from landfall.llm.staging import Staging
 from landfall.llm.survivors import keep_chosen
+from landfall.llm.texts import free_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, rejects."""
     model = quality.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality", F.lit(True))
-    scored = quality.quality_scores(docs, model, keep=docs.columns, score="_quality")
-    return scored.where(F.col("_quality") >= QUALITY_THRESHOLD).drop("_quality")
+    score = free_name(docs.columns, "_quality")
+    scored = quality.quality_scores(docs, model, keep=docs.columns, score=score)
+    return scored.where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from landfall.llm.texts import map_texts
+from landfall.llm.texts import free_name, map_texts
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -128,6 +128,7 @@ def clean_lines(docs: DataFrame, text: str = "text", size: str = "n_chars") -> D
     All other columns stay as they are, and so does the order of columns.
     """
     others = [c for c in docs.columns if c not in (text, size)]
-    cleaned = map_texts(docs, others, text, "_clean string, _size long, _kept boolean", lambda: _clean)
-    own = {text: cleaned["_clean"].alias(text), size: cleaned["_size"].cast(docs.schema[size].dataType).alias(size)}
-    return cleaned.where("_kept").select(*(own[c] if c in own else cleaned[c] for c in docs.columns))
+    new, length, kept = (free_name(docs.columns, name) for name in ("_clean", "_size", "_kept"))
+    cleaned = map_texts(docs, others, text, f"{new} string, {length} long, {kept} boolean", lambda: _clean)
+    own = {text: cleaned[new].alias(text), size: cleaned[length].cast(docs.schema[size].dataType).alias(size)}
+    return cleaned.where(cleaned[kept]).select(*(own[c] if c in own else cleaned[c] for c in docs.columns))

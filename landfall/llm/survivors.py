@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.texts import free_name
+
 
 def keep_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of `docs` whose (doc_id, text) is in `chosen` (doc_id, text_key), one for each.
@@ -13,6 +15,7 @@ def keep_chosen(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     or text equals another NULL. Columns and their order stay.
     """
     keys = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(keys["_id"]) & (keyed["_hash"] == keys["_key"])
-    return keyed.join(keys, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+    text_hash = free_name(docs.columns, "_hash")
+    keyed = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(keys["_id"]) & (keyed[text_hash] == keys["_key"])
+    return keyed.join(keys, same, "left_semi").dropDuplicates(["doc_id", text_hash]).select(*docs.columns)

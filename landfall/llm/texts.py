@@ -23,6 +23,14 @@ def kept_by_worker(run: str, make: Callable[[], object]) -> object:
     return store["kept"]
 
 
+def free_name(columns: Sequence[str], name: str) -> str:
+    """`name`, with underscores added until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 TextFunction = Callable[[list], Sequence[Sequence]]
 
 
@@ -36,7 +44,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str, make:
     schema = StructType([*kept.schema.fields, *StructType.fromDDL(outputs).fields])
     arrow = to_arrow_schema(schema)
     n = len(keep)
-    read, at = (kept, list(keep).index(text)) if text in keep else (df.select(*keep, df[text].alias("_text")), n)
+    read, at = (kept, list(keep).index(text)) if text in keep else (df.select(*keep, df[text].alias(free_name(keep, "_text"))), n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()

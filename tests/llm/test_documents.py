@@ -25,7 +25,7 @@ from landfall.llm.survivors import keep_chosen
 
 WORDS = "the bridge over a river was closed for repairs when engineers found new cracks in its pillars and nobody knew why".split()
 # Columns that operators use inside, to see that a table's own columns of these names do no harm.
-CLASHING = "score string, row long, fp string, `group` string, kept string, _text string, word string"
+CLASHING = "score string, row long, fp string, `group` string, kept string, _text string, _hash string"
 
 
 def _text(seed: int, words: int) -> str:
@@ -166,7 +166,7 @@ def test_line_rules(spark, odd):
     assert line_rules.failed_rule("We value you. See our cookie policy.") == "boilerplate"
     assert line_rules.failed_rule("Read more") == "punctuation"
     assert line_rules.failed_rule("The bridge stays closed until the summer, the council said.") is None
-    good = "\n".join(f"Sentence number {i} says that the bridge number {i * 7} stays closed." for i in range(12))
+    good = "\n".join(f"{_text(i, 12)}." for i in range(12))
     assert line_rules.check_text(good).kept and line_rules.check_text(good + "\nHome | News | Sport").text == good
     assert not line_rules.check_text(good + "\n" + "Home | News | Sport\n" * 40).kept
     assert not line_rules.check_text("same words again " * 60).kept
