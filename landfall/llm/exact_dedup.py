@@ -32,7 +32,8 @@ def duplicate_groups(docs: DataFrame, staging: Staging, id: str = "doc_id", text
     most code points stays, then the one with the smallest id (NULL last), then the first row, so
     exactly one row of a group stays, also when whole rows repeat. NULL and empty texts are one
     group. `text_key` is a hash of the original text that tells rows of a repeated id apart. An
-    empty table gives an empty one. Other columns of `docs` are not read.
+    empty table gives an empty one. Other columns of `docs` are not read. `docs` is read twice and
+    must give its rows in the same order each time, as a stored table does.
     """
     original = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
@@ -51,7 +52,8 @@ def duplicate_groups(docs: DataFrame, staging: Staging, id: str = "doc_id", text
             F.count(F.lit(1)).alias("group_size"), F.min("row").alias("next"), F.min(order).alias("best")
         )
         dealt = rows.withColumn("digit", digit).join(groups, ["group", "digit"])
-        split = (F.col("group_size") > 1) & (F.octet_length("rest") > width)
+        # A text that ends just here goes on as an empty one, which parts it from longer texts.
+        split = (F.col("group_size") > 1) & (F.octet_length("rest") >= width)
         dealt = dealt.select(
             "doc_id", "text_key", "n_chars", "row", F.col("next").alias("group"), "text_sha256",
             F.when(split, F.expr(f"substring(rest, {width + 1})")).alias("rest"),

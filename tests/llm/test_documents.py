@@ -113,6 +113,13 @@ def test_exact_duplicate_groups(spark, odd):
     assert exact_dedup.duplicate_groups(odd.limit(0), Staging(spark, "test")).count() == 0
 
 
+def test_a_text_that_ends_where_another_goes_on(spark):
+    texts = ["a" * n for n in (exact_dedup.FIRST, exact_dedup.FIRST, exact_dedup.FIRST + 1, exact_dedup.FIRST * (1 + exact_dedup.GROWTH))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = exact_dedup.duplicate_groups(table, Staging(spark, "test")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in got) == [(0, 0, 2, True), (1, 0, 2, False), (2, 2, 1, True), (3, 3, 1, True)]
+
+
 def test_one_row_stays_of_each_group(spark, odd):
     groups = exact_dedup.duplicate_groups(odd, Staging(spark, "test"))
     stayed = keep_chosen(odd, groups.where("kept"))
