@@ -407,7 +407,7 @@ def incremental_file_load(spark: SparkSession, root: str, mark: _dt.datetime = D
     warehouse = warehouse or run_dir(spark, "incremental")
     return incremental.incremental_file_load(
         spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root),
-        table_location(warehouse, "immigration_files"), table_location(warehouse, "_load_mark"), mark,
+        warehouse, table_location(warehouse, "_load_mark"), mark,
     )
 
 

@@ -1,9 +1,8 @@
 """Incremental maintenance of the immigration table: new deliveries and re-sent corrections.
 
-Both jobs are idempotent by construction. New files are written into their own
-(load_month, source_file) partitions with dynamic overwrite, so replaying a file replaces
-its partition instead of appending it twice; the progress mark is stored only after the
-write commits. Re-sent corrections rewrite only the months they touch, staged first in the
+Both jobs are idempotent by construction. New files are written into their own folders of the
+table, so replaying a file replaces it instead of appending it twice; the progress mark is
+stored only after the write commits. Re-sent corrections rewrite only the months they touch, staged first in the
 warehouse so the job never overwrites a path it is reading.
 """
 
@@ -19,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from landfall.operators.arrivals import file_deliveries, immigration, latest_row_per_record
 from landfall.operators.joins import join_small
-from landfall.plans.storage import table_location, write_month, write_months
+from landfall.plans.storage import read_stored, table_location, write_month, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType())])
@@ -39,14 +38,14 @@ def write_mark(spark: SparkSession, progress_path: str, mark: _dt.datetime) -> N
 
 
 def incremental_file_load(
-    spark: SparkSession, raw: DataFrame, files: DataFrame, table_path: str, progress_path: str,
-    default_mark: _dt.datetime,
+    spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, progress_path: str,
+    default_mark: _dt.datetime, table: str = "immigration",
 ) -> DataFrame:
-    """Append the immigration rows of files first delivered after the stored mark.
+    """Append to the immigration table the rows of files first delivered after the stored mark.
 
     Returns the rows appended, each with source_file and load_month. A file logged twice is
     loaded once; a rerun with the new mark appends nothing; a run stopped before storing the
-    mark replays its files into their own partitions, so each file still appears once.
+    mark writes its files again in their own folders, so each file still appears once.
     """
     mark = read_mark(spark, progress_path, default_mark)
     new_files = (
@@ -56,18 +55,13 @@ def incremental_file_load(
     )
     latest = new_files.agg(F.max("first_delivered_at")).first()[0]
     rows = immigration(join_small(raw, new_files.drop("first_delivered_at"), ["source_file"], "inner"),
-                       transport_code=1, keep=("source_file", "load_month"))
+                       keep=("source_file", "load_month"))
     if latest is None:
         return rows.limit(0)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_month", "source_file")
-        .parquet(table_path)
-    )
+    write_months(rows, warehouse, table)
     write_mark(spark, progress_path, latest)
     loaded = new_files.select("source_file")
-    return join_small(spark.read.parquet(table_path), loaded, ["source_file"], "left_semi").select(
+    return join_small(read_stored(spark, warehouse, table), loaded, ["source_file"], "left_semi").select(
         *IMMIGRATION_COLUMNS, "source_file", "load_month"
     )
 
@@ -82,32 +76,28 @@ def upsert_resent_arrivals(
     (none when it is not an air arrival), in the resend's file month. Only months holding an
     affected cicid are rewritten. Reapplying changes nothing.
     """
-    path = table_location(warehouse, table)
     deliveries = file_deliveries(files).where(F.col("kind") == "resend")
     resent = join_small(raw, deliveries, ["source_file"], "inner")
     last = latest_row_per_record(resent, [F.col("last_delivered_at").desc(), F.col("source_file").desc()]).select(
         *RAW_ARRIVAL_COLUMNS, "file_month"
     )
-    replacement = immigration(last, keep=("file_month",)).withColumnRenamed("file_month", "load_month")
+    replacement = immigration(last, keep=("file_month", "source_file")).withColumnRenamed("file_month", "load_month")
     keys = last.select(F.col("cicid").try_cast("int").alias("cicid")).where(F.col("cicid").isNotNull()).distinct()
 
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, warehouse, table)
     touched = stored.join(keys, "cicid", "left_semi").select("load_month").distinct()
     months = {r["load_month"] for r in touched.collect()} | {r["load_month"] for r in replacement.select("load_month").distinct().collect()}
     if months:
         kept = stored.where(F.col("load_month").isin(list(months))).join(keys, "cicid", "left_anti")
-        merged = kept.select(*IMMIGRATION_COLUMNS, "load_month").unionByName(replacement.select(*IMMIGRATION_COLUMNS, "load_month"))
+        merged = kept.unionByName(replacement)
         # Stage the rewritten months first: a job may not overwrite the files it reads.
         staging = table_location(warehouse, f"_staging_{table}_{uuid.uuid4().hex[:12]}")
         merged.write.partitionBy("load_month").parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
-        filled = {r["load_month"] for r in staged.select("load_month").distinct().collect()}
-        if filled:
-            write_months(staged, warehouse, table)
-        for month in sorted(months - filled):  # a month that corrections left without any row
-            write_month(staged.limit(0), warehouse, table, month)
+        for month in sorted(months):  # one that corrections left without any row is emptied
+            write_month(staged.where(F.col("load_month") == F.lit(month)), warehouse, table, month)
         _remove_own_folder(spark, staging)
-    return spark.read.parquet(path)
+    return read_stored(spark, warehouse, table).drop("source_file")
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

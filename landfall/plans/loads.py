@@ -140,7 +140,7 @@ def _write_immigration_month(spark: SparkSession, raw: DataFrame, files: DataFra
     """Write one file month of arrivals into its partition and gate it; returns the gate's row."""
     m = as_date(month)
     _note_progress(spark, warehouse, [m], completed=False)
-    write_month(immigration(month_input(raw, files, m), keep=("load_month",)), warehouse, IMMIGRATION, m)
+    write_month(immigration(month_input(raw, files, m), keep=("load_month", "source_file")), warehouse, IMMIGRATION, m)
     return gate_month(spark, warehouse, IMMIGRATION, m)
 
 
@@ -202,7 +202,7 @@ def _report(spark: SparkSession, warehouse: str, months: list[_dt.date]) -> Data
 def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
     """Whether a stored table can be read (works for any file system Spark can list)."""
     try:
-        spark.read.parquet(table_location(warehouse, table)).schema
+        read_stored(spark, warehouse, table).schema
     except AnalysisException:
         return False
     return True
@@ -238,12 +238,16 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
         return
     wanted = F.col("file_month").isin(months) & (F.col("kind") == "regular")
     month_files = files.where(wanted).select("source_file", F.col("file_month").alias("load_month")).distinct()
-    incoming = immigration(join_small(raw, month_files, ["source_file"], "inner"), keep=("load_month",))
+    incoming = immigration(join_small(raw, month_files, ["source_file"], "inner"), keep=("load_month", "source_file"))
     present = {r["load_month"] for r in incoming.groupBy("load_month").count().collect()}
     missing = [m for m in months if m not in present]
     if missing:
         raise DataQualityError(f"no incoming arrivals for {', '.join(m.isoformat() for m in missing)}")
     _note_progress(spark, warehouse, months, completed=False)
+    if table_exists(spark, warehouse, IMMIGRATION):
+        earlier = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))
+        for r in earlier.select("load_month").distinct().collect():  # may hold files that do not come again
+            write_month(incoming.limit(0), warehouse, IMMIGRATION, r["load_month"])
     write_months(incoming, warehouse, IMMIGRATION)
 
     stored = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))

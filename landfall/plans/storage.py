@@ -3,7 +3,8 @@
 A month is defined by its file, not by the dates of its rows, so monthly tables carry a
 separate `load_month` partition column. Replacing a month overwrites that month's directory
 only, so reruns are idempotent and leave other months alone; reading one month prunes to
-its directory.
+its directory. A monthly table with a `source_file` column keeps each delivered file in a
+directory of its own below the month, so a file can be added, or written again, by itself.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from landfall.schemas import IMMIGRATION_TABLE_SCHEMA
+
+# Tables read under a declared schema, so that they can be read while they hold no file.
+DECLARED = {"immigration": IMMIGRATION_TABLE_SCHEMA}
+
 
 class DataQualityError(RuntimeError):
     """A gate found a stored table or month empty or missing."""
@@ -44,7 +50,12 @@ def write_table(df: DataFrame, warehouse: str, table: str) -> str:
 
 
 def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_location(warehouse, table))
+    reader = spark.read.schema(DECLARED[table]) if table in DECLARED else spark.read
+    return reader.parquet(table_location(warehouse, table))
+
+
+def _by_file(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == "source_file"]
 
 
 def write_month(df: DataFrame, warehouse: str, table: str, month) -> str:
@@ -53,28 +64,32 @@ def write_month(df: DataFrame, warehouse: str, table: str, month) -> str:
     An empty frame still empties the month, so a later gate cannot pass on stale rows.
     """
     path = month_location(warehouse, table, month)
-    df.drop("load_month").write.mode("overwrite").parquet(path)
+    df.drop("load_month").write.mode("overwrite").partitionBy(*_by_file(df)).parquet(path)
     return path
 
 
 def write_months(df: DataFrame, warehouse: str, table: str) -> None:
-    """Replace the months present in `df` (dynamic partition overwrite); others stay."""
+    """Replace the months present in `df`, or in a table kept by file the files present in it;
+    others stay (dynamic partition overwrite)."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_month")
+        .partitionBy("load_month", *_by_file(df))
         .parquet(table_location(warehouse, table))
     )
 
 
 def read_month(spark: SparkSession, warehouse: str, table: str, month) -> DataFrame:
-    """One stored month, with its load_month column; the filter prunes to one directory."""
+    """One stored month, with its load_month column; the filter prunes to one directory.
+
+    The delivered file of each row, where a table is kept by file, is left out.
+    """
     m = as_date(month)
     try:
         df = read_stored(spark, warehouse, table)
     except AnalysisException as e:
         raise DataQualityError(f"table {table} is missing: {e}") from e
-    return df.where(F.col("load_month") == F.lit(m))
+    return df.where(F.col("load_month") == F.lit(m)).drop("source_file")
 
 
 def months_of(year: int) -> list[_dt.date]:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.arrivals import file_deliveries, immigration
 from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
-from landfall.schemas import RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
+from landfall.plans.storage import read_stored, write_months
+from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 
 # A row is late when it is more than this many days behind the latest arrival date seen in
 # earlier files. The watermark delay sits half a day above it: event times are whole days,
@@ -50,23 +51,24 @@ def _run(query) -> None:
 
 
 def stream_immigration_ingest(
-    spark: SparkSession, landing: str, files: DataFrame, table_path: str, checkpoint: str
+    spark: SparkSession, landing: str, files: DataFrame, warehouse: str, checkpoint: str
 ) -> DataFrame:
-    """Append each delivered file's immigration rows (with source_file and load_month).
+    """Append each delivered file's rows to the immigration table; returns the table.
 
-    The file sink commits each batch exactly once through its own log, and readers of the
-    table see only committed batches. Runs until the landed files are processed.
+    A batch is one landed file, which must hold the delivered file whole. It is written to that
+    file's own folder of the table, so a batch that runs again after a stop replaces what it wrote
+    before. Other loads may write the table between two runs. Runs until the landed files are
+    processed.
     """
     rows = immigration(_logged(delivered_stream(spark, landing), files), keep=("source_file", "load_month"))
     query = (
-        rows.writeStream.format("parquet")
-        .partitionBy("load_month")
+        rows.writeStream.foreachBatch(lambda batch, _: write_months(batch, warehouse, "immigration"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table_path)
+        .start()
     )
     _run(query)
-    return spark.read.parquet(table_path)
+    return read_stored(spark, warehouse, "immigration").select(*IMMIGRATION_COLUMNS, "source_file", "load_month")
 
 
 def stream_port_day_counts(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landfall import jobs
 from landfall.operators.arrivals import immigration as IMMIGRATION
 from landfall.plans import incremental, loads
-from landfall.plans.storage import DataQualityError, month_location, read_stored
+from landfall.plans.storage import DataQualityError, month_location, read_stored, write_month
 from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
 from conftest import RAW_TABLES, canon
@@ -72,10 +72,25 @@ def test_incremental_load_appends_each_file_once(spark, sf0001, scratch_dir):
     again = jobs.incremental_file_load(spark, sf0001, warehouse=scratch_dir)
     assert again.count() == 0
     # A restart that lost its mark replays files into their own partitions: still once each.
-    table = os.path.join(scratch_dir, "immigration_files")
     incremental.incremental_file_load(spark, jobs.raw_arrivals(spark, sf0001), jobs.arrival_files(spark, sf0001),
-                                      table, os.path.join(scratch_dir, "_other_mark"), jobs.DEFAULT_MARK)
-    assert spark.read.parquet(table).count() == n
+                                      scratch_dir, os.path.join(scratch_dir, "_other_mark"), jobs.DEFAULT_MARK)
+    assert read_stored(spark, scratch_dir, "immigration").count() == n
+
+
+def test_all_loads_share_one_table(spark, sf0001, scratch_dir):
+    jobs.incremental_file_load(spark, sf0001, warehouse=scratch_dir)
+    september = _dt.date(2016, 9, 1)
+    both_kinds = canon(storage_month(spark, scratch_dir, september))
+    monthly = canon(jobs.load_month_immigration(spark, sf0001, september, scratch_dir).collect())
+    assert canon(storage_month(spark, scratch_dir, september)) == monthly != both_kinds
+    # The incremental load writes the month's files again beside each other, and a load of several
+    # months puts the regular ones back alone.
+    raw, files = jobs.raw_arrivals(spark, sf0001), jobs.arrival_files(spark, sf0001)
+    incremental.incremental_file_load(spark, raw, files, scratch_dir, os.path.join(scratch_dir, "_other_mark"), jobs.DEFAULT_MARK)
+    assert canon(storage_month(spark, scratch_dir, september)) == both_kinds
+    jobs.write_dimensions(spark, sf0001, scratch_dir)
+    loads.load_months(spark, raw, files, scratch_dir, [september])
+    assert canon(storage_month(spark, scratch_dir, september)) == monthly
 
 
 def test_load_code_lists_counts_lines(spark, sf0001, scratch_dir):
@@ -98,8 +113,8 @@ def test_resumed_backfill_equals_uninterrupted(spark, sf0001, scratch_dir):
     # A run that completed five months, then stopped while writing the sixth: that month
     # holds part of its arrivals and no fact rows.
     loads.backfill(spark, raw, files, lines, airports, demographics, resumed, months[:5])
-    partial = jobs.arrivals.immigration(jobs.arrivals.month_input(raw, files, months[5]))
-    partial.where(F.col("cicid") % 2 == 0).write.parquet(month_location(resumed, "immigration", months[5]))
+    partial = jobs.arrivals.immigration(jobs.arrivals.month_input(raw, files, months[5]), keep=("source_file",))
+    write_month(partial.where(F.col("cicid") % 2 == 0), resumed, "immigration", months[5])
     before = canon(storage_month(spark, resumed, months[0]))
     done_dir = month_location(resumed, "imm_city_demographics", months[0])
     files_before = sorted(os.listdir(done_dir))
