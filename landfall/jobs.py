@@ -342,6 +342,14 @@ def load_dimensions(spark: SparkSession, root: str, warehouse: str | None = None
     )
 
 
+def load_delivered_dimensions(
+    spark: SparkSession, code_lists: dict[str, str], airports: str, demographics: str, warehouse: str | None = None
+) -> DataFrame:
+    """Rebuild the seven dimension tables from the text and CSV files that they are delivered as."""
+    lists = catalog.read_delivered_lists(spark, code_lists, airports, demographics)
+    return loads.load_dimensions(spark, *lists, warehouse or run_dir(spark, "dimensions"))
+
+
 def write_dimensions(spark: SparkSession, root: str, warehouse: str) -> None:
     loads.write_dimensions(
         spark, code_lines(spark, root), catalog.read_airport_codes(spark, root),

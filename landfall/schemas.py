@@ -72,6 +72,33 @@ ARRIVAL_FILES_SCHEMA = T.StructType(
     ]
 )
 
+# The airport list and the city demographics as delivered.
+AIRPORT_LIST_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.IntegerType() if name == "elevation_ft" else T.StringType())
+        for name in (
+            "ident", "type", "name", "elevation_ft", "continent", "iso_country", "iso_region",
+            "municipality", "gps_code", "iata_code", "local_code", "coordinates",
+        )
+    ]
+)
+DEMOGRAPHICS_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("median_age", T.DoubleType()),
+        T.StructField("male_population", T.IntegerType()),
+        T.StructField("female_population", T.IntegerType()),
+        T.StructField("total_population", T.IntegerType()),
+        T.StructField("number_of_veterans", T.IntegerType()),
+        T.StructField("foreign_born", T.IntegerType()),
+        T.StructField("average_household_size", T.DoubleType()),
+        T.StructField("state_code", T.StringType()),
+        T.StructField("race", T.StringType()),
+        T.StructField("count", T.IntegerType()),
+    ]
+)
+
 AIRPORT_DETAIL_COLUMNS = [
     "airport_id", "type", "name", "elevation_ft", "country", "city", "airport_code",
     "latitude", "longitude", "state_code",

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import reduce
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.schemas import ARRIVAL_FILES_SCHEMA, RAW_ARRIVAL_SCHEMA
+from landfall.schemas import AIRPORT_LIST_SCHEMA, ARRIVAL_FILES_SCHEMA, DEMOGRAPHICS_SCHEMA, RAW_ARRIVAL_SCHEMA
 
 if TYPE_CHECKING:
     import pyarrow as pa
@@ -131,15 +132,39 @@ DEMOGRAPHICS_CSV_NAMES = {
 }
 
 
+def demographics_headers() -> StructType:
+    """The declared types of the demographics list under the names of its CSV header."""
+    headers = {name: header for header, name in DEMOGRAPHICS_CSV_NAMES.items()}
+    return StructType([StructField(headers[f.name], f.dataType) for f in DEMOGRAPHICS_SCHEMA.fields])
+
+
 def scan_csv(spark: SparkSession, path: str, schema=None, sep: str = ",") -> DataFrame:
-    """A CSV file with a header. Types are inferred unless a schema is given; a given schema
-    binds by header name, not by position."""
+    """A CSV file with a header. Types are inferred unless a schema is given.
+
+    A given schema binds by header name: the file may have its columns in another order, and further
+    ones, which are left out. A declared column that the header lacks fails.
+    """
     reader = spark.read.option("header", True).option("sep", sep)
     if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema).option("enforceSchema", False)
-    return reader.csv(path)
+        return reader.option("inferSchema", True).csv(path)
+    header = reader.csv(path).columns
+    if missing := [f.name for f in schema.fields if f.name not in header]:
+        raise ValueError(f"{path}: the header lacks {', '.join(missing)}")
+    declared = {f.name: f for f in schema.fields}
+    own = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+    return reader.schema(own).option("enforceSchema", False).csv(path).select(*[F.col(f"`{f.name}`") for f in schema.fields])
+
+
+def read_delivered_lists(
+    spark: SparkSession, code_lists: dict[str, str], airports: str, demographics: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Code-list lines, airport list and demographics from the files they are delivered as.
+
+    `code_lists` maps each list's name to its text file; the other two are the paths of CSV files,
+    read under declared types.
+    """
+    lines = reduce(DataFrame.unionByName, [scan_text(spark, path, name) for name, path in sorted(code_lists.items())])
+    return lines, scan_airport_csv(spark, airports, AIRPORT_LIST_SCHEMA), scan_demographics_csv(spark, demographics, demographics_headers())
 
 
 def scan_airport_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -162,6 +187,7 @@ __all__ = [
     "read_arrival_records",
     "read_city_demographics",
     "read_code_list_lines",
+    "read_delivered_lists",
     "read_table",
     "scan_airport_csv",
     "scan_csv",

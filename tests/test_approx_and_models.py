@@ -3,10 +3,14 @@ against simple baselines on held-out rows."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import functions as F
 
 from landfall import jobs
 from landfall.functions.columns import stay_days
+from landfall.operators import models
+from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
 
 def test_distinct_admissions_within_five_percent(spark, sf001):
@@ -104,11 +108,27 @@ def test_stay_length_by_port_against_exact(spark, sf001):
             assert ranks and min(abs(i - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
 
 
-def test_forecast_backtest_close_to_or_better_than_last_month(spark, sf001):
-    """Hold out December: the fitted forecast's mean absolute error stays within a quarter of
-    the naive forecast that repeats November."""
-    from landfall.operators import models
-
+def test_departures_of_arrivals_like_completed_ones_are_likelier(spark):
+    # Made-up records: tourists' departures of March are all found later, students' never.
+    march, april = _dt.date(2016, 3, 1), _dt.date(2016, 4, 1)
+    log = [("mar", march, _dt.datetime(2016, 4, 2), "regular"), ("apr", april, _dt.datetime(2016, 5, 2), "regular"),
+           ("mar_again", march, _dt.datetime(2016, 6, 2), "resend")]
+    files = spark.createDataFrame(log, "source_file string, file_month date, delivered_at timestamp, kind string")
+    blank = {f.name: None for f in RAW_ARRIVAL_SCHEMA.fields} | {"i94yr": 2016.0, "i94mode": 1.0, "arrdate": 20520.0, "biryear": 1980.0}
+    rows = []
+    for i in range(80):
+        kind = {"i94visa": 2.0, "visatype": "B2"} if i % 2 else {"i94visa": 3.0, "visatype": "F1", "dtaddto": "D/S"}
+        rows += [blank | kind | {"cicid": float(i), "source_file": "mar"}, blank | kind | {"cicid": float(100 + i), "source_file": "apr"}]
+        if i % 2:
+            rows.append(blank | kind | {"cicid": float(i), "source_file": "mar_again", "depdate": 20530.0})
+    raw = spark.createDataFrame([tuple(r[f.name] for f in RAW_ARRIVAL_SCHEMA.fields) for r in rows], RAW_ARRIVAL_SCHEMA)
+    found = {r.cicid: r.departure_probability for r in models.predict_missing_departure(raw, files).collect()}
+    assert found.keys() == {*range(0, 80, 2), *range(100, 180)}
+    assert all(found[i] > 0.7 if i % 2 else found[i] < 0.3 for i in found)
+
+
+def test_forecast_backtest_is_better_than_last_month(spark, sf001):
+    """Hold out December: the mean absolute error is below that of repeating November."""
     imm = jobs.immigration(spark, sf001).where(F.col("year") == 2016)
     history = imm.where(F.col("month") < 12)
     forecast = models.forecast_port_arrivals(history)
@@ -119,4 +139,4 @@ def test_forecast_backtest_close_to_or_better_than_last_month(spark, sf001):
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
         F.avg(F.abs(F.col("last") - F.col("actual"))).alias("naive"),
     ).first()
-    assert r.model <= 1.25 * r.naive
+    assert r.model < 0.9 * r.naive

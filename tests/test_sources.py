@@ -7,6 +7,7 @@ import datetime as _dt
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from landfall.operators import labels, places
 from landfall.plans import storage
@@ -45,6 +46,15 @@ def test_csv_lists(spark, scratch_dir):
     assert [tuple(r) for r in rows] == [("Elm", "Texas", 30.5, 10, 12, 22, 3, 4, 2.5, "TX")]
 
 
+def test_csv_schema_binds_by_header_name(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "list.csv")
+    with open(path, "w") as f:
+        f.write("name,extra,size\nElm,x,3\n")
+    assert [tuple(r) for r in catalog.scan_csv(spark, path, StructType().add("size", "integer").add("name", "string")).collect()] == [(3, "Elm")]
+    with pytest.raises(ValueError, match="colour"):
+        catalog.scan_csv(spark, path, StructType().add("size", "integer").add("colour", "string"))
+
+
 def test_month_partitions_replace_only_their_month(spark, scratch_dir):
     df = spark.createDataFrame(
         [(1, _dt.date(2016, 1, 1)), (2, _dt.date(2016, 2, 1)), (3, _dt.date(2016, 2, 1))], "x int, load_month date"
