@@ -61,6 +61,20 @@ def test_main_text(spark, pages):
     assert all(r.text == "" for r in got if r.url == "")
 
 
+def test_an_article_after_elements_without_an_end_tag():
+    # Made-up pages: HTML lets authors leave </head> out, and an svg may be closed in its own tag.
+    article = "<article><h1>A bridge</h1><p>The bridge stays closed until the summer, the council said.</p></article>"
+    text, model = "A bridge\n\nThe bridge stays closed until the summer, the council said.", html_text.train()
+    for before in (
+        "<head><meta charset=utf-8><title>T</title><style>p{}</style><script>var a='<p>no</p>'</script><body>",
+        "<head><title>T</title></head><body><svg class='a>b' viewBox=\"0 0 1 1\" />",
+        "<body><svg/>",
+        "<body><svg class=a/><text>no</text></svg>",
+        "<body><svg-icon name=menu></svg-icon>",
+    ):
+        assert html_text.main_text(f"<!DOCTYPE html><html>{before}{article}", model) == text, before
+
+
 def test_url_rules(spark):
     rules = {"org/": "allow", "example.org/es/": "block"}
     urls = {
