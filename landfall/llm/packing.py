@@ -40,7 +40,7 @@ class WordEncoder:
     No token crosses white space. So texts of Latin letters, digits and ASCII signs are split at it,
     and only strings not seen before are taken apart by the tokenizer's own rule and encoded, many
     in one call; the vocabulary's word-end marks tell their ids apart. A text with any other
-    character is encoded whole by the tokenizer.
+    character is encoded whole by the tokenizer. The names of special tokens are ordinary text.
     """
 
     PLAIN = re.compile(r"[\t\n\v\f\r -~¡«»¿À-ÿ]*")
@@ -65,6 +65,7 @@ class WordEncoder:
             from tokenizers import Tokenizer
 
             self.whole = Tokenizer.from_file(self.path)
+            self.whole.encode_special_tokens = True
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.dtype("<u4"))
 
     def _learn(self, strings: list[str]) -> None:

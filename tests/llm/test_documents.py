@@ -153,6 +153,13 @@ def test_packed_pieces_rebuild_every_document(spark, odd):
         packing.pack(odd, staging, lambda: None, 2, size=1000)
 
 
+def test_names_of_special_tokens_are_ordinary_text():
+    encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in ("one <|endoftext|> two", "one<|startoftext|>two", "<|endoftext|><|endoftext|>'s"):
+        alone, dash, both = (x.tolist() for x in encode([text, "–", text + " –"]))
+        assert both == alone + dash and not {49406, 49407} & set(both)
+
+
 def test_byte_tokens_equal_those_of_the_public_library(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = byte_bpe.read_ranks(path)
