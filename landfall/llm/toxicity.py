@@ -16,6 +16,7 @@ from landfall.llm.staging import Staging
 from landfall.llm.texts import map_texts
 
 WORD = re.compile(r"[^\W_]+")
+SIGNS = re.compile(r"([\W_]+)")
 #: Words on either side of a term that its context score looks at.
 WINDOW = 8
 OPENING, CLOSING = "\"'“„«‘‹(", "\"'”“»’›)"
@@ -94,6 +95,12 @@ class LexiconAutomaton:
         return min(found)[::-1] if found else None
 
 
+def spellings(string: str) -> list[str]:
+    """The words of a string, and each two of them with the one sign between, which may mask a letter."""
+    parts = SIGNS.split(string)
+    return [x for x in parts[::2] if x] + ["".join(parts[i - 1 : i + 2]) for i in range(1, len(parts), 2) if len(parts[i]) == 1 and parts[i - 1] and parts[i + 1]]
+
+
 class Matches(dict):
     """What each string between white space matches, worked out once for each string."""
 
@@ -102,7 +109,7 @@ class Matches(dict):
         self.automaton = automaton
 
     def __missing__(self, string: str) -> tuple[str, int] | None:
-        found = [m for m in map(self.automaton.match, WORD.findall(string)) if m]
+        found = [m for m in map(self.automaton.match, spellings(string)) if m]
         if len(self) > 500_000:
             self.clear()
         self[string] = best = min(found, key=lambda m: m[1]) if found else None
@@ -194,7 +201,7 @@ def train(
     terms = [r["word"] for r in strong.where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "word").limit(max_terms).collect()]
     seen = map_texts(sample, ["label"], "text", "exact long, near array<string>", partial(_found, terms)).toPandas()
     bad = seen["label"] == 1
-    close = {w for row in seen["near"][~bad] for s in row for w in WORD.findall(s)}
+    close = {w for row in seen["near"][~bad] for s in row for w in spellings(s)}
     drawn = LexiconAutomaton(terms, [t for t in terms if len(t) >= FUZZY_LENGTH])
     plain = {m[0] for m in map(drawn.match, close) if m and m[1]}
     hit = seen["exact"] > 0

@@ -215,6 +215,22 @@ def test_misspelt_and_quoted_terms():
     assert score("You are a m0ron and that is all.") > 0.5 > 0.3 > score('The word "moron" was once a medical term.') > score("A calm day.")
 
 
+def test_masked_terms(spark):
+    # Made-up lexicon, sentences and labels.
+    model = toxicity.Model(["stupid", "trash"], ["stupid", "trash"], 0.01, 0.95, 0.6, 0.2)
+    texts = ["You are st*pid.", "What tr@sh!", "A st_pid plan", "you,st*pid,man", "*tupid", "A st. pid", "well-known, e.g. the st...pid"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(rows, model).collect()}
+    assert [scores[i] > 0.5 for i in range(len(texts))] == [True] * 5 + [False] * 2
+    # A term whose masked spelling stands in clean documents is not taken from misspellings.
+    people = [f"{_text(i, 5)} stupid {_text(i + 500, 5)}" for i in range(60)]
+    for clean, fuzzy in (("plain", ["stupid"]), ("st-pid", [])):
+        docs = [(i, t) for i, t in enumerate([*people, *(f"{_text(i + 1000, 11)} {clean}" for i in range(60))])]
+        labels = spark.createDataFrame([(i, int(i < 60)) for i, _ in docs], "doc_id long, toxic int")
+        found = toxicity.train(spark.createDataFrame(docs, "doc_id long, text string"), labels, F.lit(True), Staging(spark, "test"))
+        assert (found.terms, found.fuzzy) == (["stupid"], fuzzy)
+
+
 def test_models_without_labels(spark, odd):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     model = quality.train(odd, labels, "quality", F.lit(True))
