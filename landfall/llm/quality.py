@@ -18,6 +18,8 @@ from landfall.llm.texts import map_texts
 PLACES = 1 << 18
 #: Words of a text whose n-grams are formed at once.
 PART = 1 << 18
+#: A string without white space is a word; a longer one, as in texts without spaces, is several.
+WORD = re.compile(r"\S{1,200}")
 CLASSES = [(re.compile(r"[^\W\d_a-zß-öø-ÿ]+"), "A"), (re.compile(r"[^\W\d_A]+"), "a"), (re.compile(r"\d+"), "0"), (re.compile(r"(.)\1+"), r"\1")]
 
 
@@ -25,7 +27,7 @@ class Shapes(dict):
     """Hash of a word's shape: its runs of capitals, other letters, digits and each sign."""
 
     def __missing__(self, word: str) -> int:
-        shape = word[:200]
+        shape = word
         for pattern, to in CLASSES:
             shape = pattern.sub(to, shape)
         if len(self) > 500_000:
@@ -40,7 +42,7 @@ def features(text: str | None, shapes: Shapes) -> np.ndarray:
     The n-grams are of one to three word shapes, and of four marks that say whether a word repeats
     the word before it. They describe how a text is written, whatever its vocabulary.
     """
-    words, found = (text or "").split(), [np.array([len(text or "") > 0], np.uint64)]
+    words, found = WORD.findall(text or ""), [np.array([len(text or "") > 0], np.uint64)]
     for at in range(0, len(words), PART):
         part = words[at : at + PART]
         h = np.fromiter(map(shapes.__getitem__, part), np.uint64, len(part))

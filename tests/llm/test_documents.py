@@ -203,6 +203,12 @@ def test_quality_and_toxicity_on_held_out_labels(spark, sf001, odd):
         assert scored.where("score between 0 and 1").count() == len(_odd_rows())
 
 
+def test_quality_looks_at_all_of_a_text_without_spaces():
+    start, rest, shapes = ("漢字、仮名。" * 40)[:200], "Ab1," * 50, quality.Shapes()
+    places = quality.features(start + rest, shapes).tolist()
+    assert places == quality.features(f"{start} {rest}", shapes).tolist() != quality.features(start, shapes).tolist()
+
+
 def test_misspelt_and_quoted_terms():
     # Made-up lexicon and sentences.
     automaton = toxicity.LexiconAutomaton(["moron", "scum"], ["moron"])
