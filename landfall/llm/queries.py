@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import byte_bpe, exact_dedup, html_text, line_rules, packing, quality, simhash, toxicity, url_filter, warc
+from landfall.llm import (
+    byte_bpe, exact_dedup, filter_audit, html_text, line_rules, merkle, packing, quality, simhash, toxicity, url_filter, warc, word_bpe,
+)
 from landfall.llm.labelled import fold
 from landfall.llm.staging import Staging
 
@@ -95,3 +97,33 @@ def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into token sequences, one row per piece."""
     return pack_documents(spark, _table(spark, root, "documents"))
+
+
+def word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded to word-wise tokens and decoded again, as digests."""
+    path = _tokenizer("word_bpe_49k.json")
+    ids = word_bpe.encode_texts(_table(spark, root, "documents"), path)
+    digests = ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), "ids")
+    return word_bpe.decode_ids(digests, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of them."""
+    staging, labels = Staging(spark, "filter-audit"), _table(spark, root, "labels")
+    rows, failing = filter_audit.text_filters(_table(spark, root, "documents"), staging)
+    marks = {"good": labels.where("quality = 1").select("doc_id"), "toxic": labels.where("toxic = 1").select("doc_id")}
+    return filter_audit.audit_filters(rows, failing, marks, staging)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in the Merkle tree of the table, with a seventh of them checked after a change."""
+    docs, names = _table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = merkle.row_hash(*map(F.col, names))
+    one_more = [F.col(c).cast("decimal(20,0)") + 1 if c == "n_chars" else F.col(c) for c in names]
+    changed = F.when(fold(F.col("doc_id"), 7) == 0, merkle.row_hash(*one_more))
+    rows = merkle.manifest(docs, leaf, "lang", "doc_id", Staging(spark, "manifest"), changed)
+    proof = F.array_join(F.zip_with("left", "right", lambda a, b: F.concat(a, b)), "")
+    return rows.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
