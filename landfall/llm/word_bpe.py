@@ -12,10 +12,12 @@ import re
 import sys
 import unicodedata
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,9 +28,8 @@ from landfall.llm.texts import kept_by_worker, map_texts
 #: What is encoded separately in a string without white space. Characters that Unicode gained after the
 #: tokenizer's own library was built may be cut otherwise than there.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+").findall
-#: Strings between white space, for texts with separators that str.split takes for white space.
-STRINGS = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+").findall
-SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: White space that ASCII lacks.
+SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 WORD_END = "</w>"
 #: Rank of two parts that do not merge.
 NEVER = sys.maxsize
@@ -41,89 +42,160 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _words(string: str) -> list[str]:
+    """The words and signs of a string without white space."""
+    if string[-1:] in ".,;:!?" and string[:-1].isalpha():
+        return [string[:-1], string[-1]]
+    return WORDS(string)
+
+
+def _normal(text: str) -> str:
+    """A text in lower case, its white space as ASCII has it."""
+    if not text.isascii():  # a sigma at the end of a word is lower-cased like any other
+        text = SPACES.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ")
+    return text.lower()
+
+
 class WordTokenizer:
     """Encodes and decodes texts by the vocabulary and merges of a tokenizer file."""
 
-    #: Strings whose ids are kept, the longest of them, and the longest word merged by scanning.
+    #: Strings whose ids are kept, the longest of them, and the most letters of a word merged by scanning.
     KEPT, LONGEST, SHORT = 300_000, 64, 128
+    #: Characters of texts encoded together.
+    TOGETHER = 1 << 21
 
     def __init__(self, content: bytes) -> None:
         model = json.loads(content)["model"]
         if model["type"] != "BPE" or model["end_of_word_suffix"] != WORD_END:
             raise ValueError("not a BPE tokenizer that marks the ends of words")
-        self.tokens = {i: token for token, i in model["vocab"].items()}
-        # Inside, a line feed stands for the mark of a word's end.
-        marked = lambda token: token.removesuffix(WORD_END) + "\n" if token.endswith(WORD_END) else token
-        self.ids = {marked(token): i for token, i in model["vocab"].items()}
-        self.ranks = {(marked(a), marked(b)): rank for rank, (a, b) in enumerate(model["merges"])}
-        self.letters = _byte_letters()
+        ids = model["vocab"]
+        self.tokens = {i: token for token, i in ids.items()}
+        #: The id of each byte within a word and at its end.
+        letters = [letter for _, letter in sorted(_byte_letters().items())]
+        self.inner = np.array([ids[x] for x in letters], np.int64)
+        self.last = np.array([ids[x + WORD_END] for x in letters], np.int64)
+        self.size = max(self.tokens) + 1
+        pairs = np.array([(ids[a] * self.size + ids[b], ids[a + b]) for a, b in model["merges"]], np.int64)
+        #: What two neighbours merge to, by rank; and their ranks, by the pair as one number.
+        self.merged = pairs[:, 1]
+        self.by_pair = np.argsort(pairs[:, 0])
+        self.pairs = pairs[self.by_pair, 0]
         self.known: dict[str, bytes] = {}
 
-    def _rank(self, word: str, start: int, middle: int, end: int) -> int:
-        return self.ranks.get((word[start:middle], word[middle:end]), NEVER)
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.by_pair[at], NEVER)
+
+    def _parts(self, words: list[bytes]) -> np.ndarray:
+        """The ids of the letters of words of one length, a row for each word."""
+        data = np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+        parts = self.inner[data]
+        parts[:, -1] = self.last[data[:, -1]]
+        return parts
 
-    def _scan(self, word: str, bounds: list[int]) -> list[int]:
-        """Bounds of the tokens of a word, from those of its letters.
+    def _scan(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words of one length.
 
-        `ranks` holds the rank of each part with the next one. While any two merge, the first of the
-        lowest rank do: the bound between them goes, and the ranks beside it are taken anew.
+        Beside the parts of each word, a row of `ranks` has the rank of every part with the next. The
+        first of the lowest rank goes with the bound that it stands for, and the ranks beside it are
+        taken anew, until no two parts of the word merge.
         """
-        ranks = [self._rank(word, *bounds[i : i + 3]) for i in range(len(bounds) - 2)]
-        while ranks and (low := min(ranks)) < NEVER:
-            i = ranks.index(low)
-            del bounds[i + 1], ranks[i]
-            for beside in (i - 1, i):
-                if 0 <= beside < len(ranks):
-                    ranks[beside] = self._rank(word, *bounds[beside : beside + 3])
-        return bounds
-
-    def _queue(self, word: str, bounds: list[int]) -> list[int]:
-        """As `_scan`, with the ranks in a heap: time nearly in proportion to the word's length."""
-        after, before = dict(zip(bounds, bounds[1:])), dict(zip(bounds[1:], bounds))
-        ranks = {a: self._rank(word, a, b, c) for a, b, c in zip(bounds, bounds[1:], bounds[2:])}
-        heap = [(rank, at) for at, rank in ranks.items() if rank < NEVER]
+        found, parts = [b""] * len(words), self._parts(words)
+        ranks, rows = self._ranks(parts[:, :-1], parts[:, 1:]), np.arange(len(words))
+        while len(rows):
+            low = ranks.min(1, initial=NEVER)
+            if (done := low == NEVER).any():
+                for row, ids in zip(rows[done].tolist(), parts[done].astype("<i4")):
+                    found[row] = ids.tobytes()
+                parts, ranks, rows, low = parts[~done], ranks[~done], rows[~done], low[~done]
+                if not len(rows):
+                    break
+            every, at, width = np.arange(len(rows)), ranks.argmin(1), ranks.shape[1]
+            parts[every, at] = self.merged[low]
+            stays = np.ones(parts.shape, bool)
+            stays[every, at + 1] = False
+            parts = parts[stays].reshape(len(rows), width)
+            stays = np.ones(ranks.shape, bool)
+            stays[every, at] = False
+            ranks = ranks[stays].reshape(len(rows), width - 1)
+            for beside in (at - 1, at):
+                some = (beside >= 0) & (beside < width - 1)
+                row, column = every[some], beside[some]
+                ranks[row, column] = self._ranks(parts[row, column], parts[row, column + 1])
+        return found
+
+    def _queue(self, word: bytes) -> bytes:
+        """As `_scan` for one word, with its ranks in a heap: time nearly in proportion to its length."""
+        parts = self._parts([word])[0]
+        ranks = [*self._ranks(parts[:-1], parts[1:]).tolist(), NEVER]
+        parts, end = parts.tolist(), len(parts)
+        after, before = [*range(1, end + 1)], [*range(-1, end - 1)]
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank < NEVER]
         heapq.heapify(heap)
         while heap:
             rank, at = heapq.heappop(heap)
-            if ranks.get(at) != rank:
+            if ranks[at] != rank:
                 continue  # one of the two parts has merged otherwise since
             gone = after[at]
-            ranks.pop(gone, None)
-            after[at] = end = after.pop(gone)
-            before[end] = at
-            del before[gone], ranks[at]
-            for start in (before.get(at), at):
-                if start is not None and after[start] in after:
-                    ranks[start] = self._rank(word, start, after[start], after[after[start]])
-                    if ranks[start] < NEVER:
-                        heapq.heappush(heap, (ranks[start], start))
-        return [*after, bounds[-1]]
-
-    def word_ids(self, word: str) -> list[int]:
-        """The ids of one word, however long."""
-        letters = word.encode().decode("latin-1").translate(self.letters)
-        bounds = [*range(len(letters)), len(letters) + 1]
-        merge = self._scan if len(letters) <= self.SHORT else self._queue
-        bounds, letters = merge(letters + "\n", bounds), letters + "\n"
-        return [self.ids[letters[a:b]] for a, b in zip(bounds, bounds[1:])]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        if not text.isascii():  # a sigma at the end of a word is lower-cased like any other
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        text = text.lower()
-        strings = STRINGS(text) if any(s in text for s in SEPARATORS) else text.split()
-        known, long = self.known, {}
-        for string in set(strings).difference(known):
-            ids = np.array([i for word in WORDS(string) for i in self.word_ids(word)], "<i4").tobytes()
-            (known if len(string) <= self.LONGEST else long)[string] = ids
-        if long:
-            ids = b"".join([known[s] if s in known else long[s] for s in strings])
-        else:
-            ids = b"".join(map(known.__getitem__, strings))
-        if len(known) > self.KEPT:
-            known.clear()
-        return np.frombuffer(ids, "<i4")
+            parts[at], parts[gone], ranks[at], ranks[gone], after[at] = int(self.merged[rank]), None, NEVER, NEVER, after[gone]
+            if after[at] < end:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end:
+                    ranks[left] = int(self._ranks(np.int64(parts[left]), np.int64(parts[after[left]])))
+                    if ranks[left] < NEVER:
+                        heapq.heappush(heap, (ranks[left], left))
+        return np.array([part for part in parts if part is not None], "<i4").tobytes()
+
+    def _word_ids(self, words: set[str]) -> dict[str, bytes]:
+        by_length, ids = defaultdict(list), {}
+        for word in words:
+            by_length[len(word.encode())].append(word)
+        for length, some in by_length.items():
+            raw = [word.encode() for word in some]
+            ids.update(zip(some, self._scan(raw) if length <= self.SHORT else map(self._queue, raw)))
+        return ids
+
+    def _learn(self, strings: list[str]) -> None:
+        """Find and keep the ids of strings without white space."""
+        words = [string for string in strings if string.isalpha()]
+        others = [string for string in strings if not string.isalpha()]
+        parts = list(map(_words, others))
+        ids = self._word_ids(set(words).union(*parts))
+        self.known.update(zip(words, map(ids.__getitem__, words)))
+        self.known.update((string, b"".join([ids[word] for word in own])) for string, own in zip(others, parts))
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
+        strings = pc.ascii_split_whitespace(pa.array(map(_normal, texts), pa.large_string()))
+        codes = strings.flatten().dictionary_encode()
+        seen = codes.dictionary.to_pylist()
+        if len(self.known) + len(seen) > self.KEPT:  # what is frequent is among the strings of any texts
+            self.known = {string: self.known[string] for string in seen if string in self.known}
+        self._learn([string for string in seen if string not in self.known])
+        ids = list(map(self.known.__getitem__, seen))
+        for string in seen:
+            if len(string) > self.LONGEST:
+                del self.known[string]
+        # Put the ids of each string at its places.
+        sizes, flat = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, np.frombuffer(b"".join(ids), "<i4")
+        codes = codes.indices.to_numpy()
+        counts = sizes[codes]
+        ends = np.append(0, np.cumsum(counts))
+        from_place = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts)
+        placed = flat[from_place + np.arange(len(from_place))]
+        return np.split(placed, ends[strings.offsets.to_numpy()[1:-1]])
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        found, some, size = [], [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size > self.TOGETHER:
+                found += self._encode_some(some)
+                some, size = [], 0
+        return found + (self._encode_some(some) if some else [])
 
     def decode(self, ids: list[int]) -> str:
         """The tokens as the file writes them, parted by spaces: it names no other way to join them."""
@@ -148,7 +220,7 @@ def encode_texts(docs: DataFrame, path: str, id: str = "doc_id", text: str = "te
 
     def make() -> Callable[[list], list]:
         encode = tokenizer().encode
-        return lambda texts: [[encode(x or "") for x in texts]]
+        return lambda texts: [encode([x or "" for x in texts])]
 
     return map_texts(docs, [id], text, "ids array<int>", make)
 

@@ -34,8 +34,9 @@ def public(path):
 def test_ids_and_texts_equal_those_of_the_library(own, public):
     rng = random.Random(8)
     texts = ["".join(rng.choices(rng.choice(LETTERS), k=rng.choice([1, 3, 10, 60, 900]))) for _ in range(1500)]
-    for text in [*texts, "", "x" * 3000, "one <|endoftext|> two", "".join(rng.choices("theanrsio", k=3000))]:
-        ids = own.encode(text).tolist()
+    texts += ["", "x" * 3000, "one <|endoftext|> two", "".join(rng.choices("theanrsio", k=3000))]
+    for text, ids in zip(texts, own.encode(texts), strict=True):
+        ids = ids.tolist()
         assert ids == public.encode(text, add_special_tokens=False).ids
         assert own.decode(ids) == public.decode(ids, skip_special_tokens=False)
 
@@ -43,9 +44,8 @@ def test_ids_and_texts_equal_those_of_the_library(own, public):
 def test_both_ways_to_merge_agree(own):
     rng = random.Random(9)
     for _ in range(300):
-        word = "".join(rng.choices("theanrsio", k=rng.randrange(1, 200))) + "\n"
-        bounds = [*range(len(word) - 1), len(word)]
-        assert own._scan(word, bounds[:]) == own._queue(word, bounds[:])
+        word = bytes(rng.choices(b"theanrsio", k=rng.randrange(1, 200)))
+        assert own._scan([word]) == [own._queue(word)]
 
 
 def test_tables_with_odd_rows(spark, path, public):
