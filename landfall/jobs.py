@@ -15,7 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.functions import columns as C
-from landfall.operators import approx, arrivals, fact, labels, models, places, quality, reports
+from landfall.operators import approx, arrivals, drivers, fact, history, labels, models, nearest, places, quality, reports, stays
 from landfall.plans import incremental, loads
 from landfall.plans.storage import months_of, table_location
 from landfall.session import run_dir
@@ -184,6 +184,31 @@ def stay_length_by_port(spark: SparkSession, root: str) -> DataFrame:
     return reports.stay_length_by_port(immigration(spark, root))
 
 
+def latest_air_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The last delivered version of each record, converted and limited to air arrivals."""
+    return arrivals.immigration(latest_arrival_version(spark, root))
+
+
+def visitors_present_by_state_day(spark: SparkSession, root: str, first_day: str = "2016-01-01", last_day: str = "2016-12-31") -> DataFrame:
+    return stays.visitors_present_by_state_day(latest_air_arrivals(spark, root), first_day, last_day)
+
+
+def stay_survival_curve(spark: SparkSession, root: str, cutoff: str = "2017-01-01") -> DataFrame:
+    return stays.stay_survival_curve(latest_air_arrivals(spark, root), cutoff)
+
+
+def city_arrival_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.city_arrival_drivers(imm_city_demographics_same_state(spark, root))
+
+
+def city_origin_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.city_origin_affinity(imm_city_demographics_same_state(spark, root))
+
+
+def arrivals_by_residence_region(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.arrivals_by_residence_region(immigration(spark, root))
+
+
 def distinct_admissions_approx(spark: SparkSession, root: str) -> DataFrame:
     return approx.distinct_admissions_approx(immigration(spark, root))
 
@@ -243,6 +268,10 @@ def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return places.city_name_variants(airport_detail(spark, root), cities_demographics(spark, root))
 
 
+def nearest_demographics_city(spark: SparkSession, root: str) -> DataFrame:
+    return nearest.nearest_demographics_city(airport_detail(spark, root), cities_demographics(spark, root))
+
+
 # Raw-record quality -----------------------------------------------------------------------
 
 def ingest_arrival_files(spark: SparkSession, root: str) -> DataFrame:
@@ -257,6 +286,14 @@ def latest_arrival_version(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.latest_arrival_version(raw_arrivals(spark, root), arrival_files(spark, root))
 
 
+def arrival_version_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.arrival_version_history(raw_arrivals(spark, root), arrival_files(spark, root))
+
+
+def monthly_value_drift(spark: SparkSession, root: str) -> DataFrame:
+    return history.monthly_value_drift(raw_arrivals(spark, root))
+
+
 def overstay_candidates(spark: SparkSession, root: str, cutoff: str = "2017-01-01") -> DataFrame:
     return quality.overstay_candidates(latest_arrival_version(spark, root), cutoff)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from landfall import jobs
-from landfall.operators import arrivals, fact, labels, places, quality, reports
+from landfall.operators import arrivals, drivers, fact, history, labels, nearest, places, quality, reports, stays
 from landfall.plans import incremental, loads
 
 from conftest import assert_same_rows, duck
@@ -87,6 +87,13 @@ CASES = {
     "derive_columns": jobs.DERIVE_COLUMNS_SQL,
     "arrivals_by_airline_month": reports.ARRIVALS_BY_AIRLINE_MONTH_SQL,
     "overstay_rate_by_country": reports.OVERSTAY_RATE_BY_COUNTRY_SQL,
+    "visitors_present_by_state_day": stays.VISITORS_PRESENT_BY_STATE_DAY_SQL,
+    "stay_survival_curve": stays.STAY_SURVIVAL_CURVE_SQL,
+    "nearest_demographics_city": nearest.NEAREST_DEMOGRAPHICS_CITY_SQL,
+    "arrival_version_history": history.ARRIVAL_VERSION_HISTORY_SQL,
+    "monthly_value_drift": history.MONTHLY_VALUE_DRIFT_SQL,
+    "city_origin_affinity": drivers.CITY_ORIGIN_AFFINITY_SQL,
+    "arrivals_by_residence_region": drivers.ARRIVALS_BY_RESIDENCE_REGION_SQL,
 }
 
 
