@@ -460,6 +460,14 @@ def upsert_resent_arrivals(spark: SparkSession, root: str, warehouse: str) -> Da
     return incremental.upsert_resent_arrivals(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)
 
 
+def load_missing_files(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    return incremental.load_missing_files(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)
+
+
+def refresh_fact_after_resends(spark: SparkSession, warehouse: str) -> DataFrame:
+    return loads.refresh_fact(spark, warehouse)
+
+
 # Operator-level jobs ----------------------------------------------------------------------
 # Each applies one building block of the loads to a whole raw table, so the block can be run
 # and checked on its own.

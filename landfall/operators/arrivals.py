@@ -11,7 +11,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_bigint, cast_int, sas_date
-from landfall.operators.joins import join_small
+from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, join_small
 from landfall.schemas import RAW_ARRIVAL_COLUMNS
 
 AIR = 1
@@ -114,14 +114,25 @@ def latest_arrival_version(raw: DataFrame, files: DataFrame) -> DataFrame:
     return latest.select(*RAW_ARRIVAL_COLUMNS)
 
 
+def rows_of_files(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Raw rows of the `wanted` files, with the other columns of that table.
+
+    The scan gets the smallest and largest wanted name as a filter, so it skips the parts of the
+    arrivals that lie outside. One job finds both names and whether the list is small.
+    """
+    first, last, count = wanted.agg(F.min("source_file"), F.max("source_file"), F.count("*")).first()
+    within = raw.where(F.col("source_file").between(F.lit(first), F.lit(last)))
+    return join_small(within, wanted, ["source_file"], "inner", known_small=count <= DEFAULT_BROADCAST_ROWS)
+
+
 def month_input(raw: DataFrame, files: DataFrame, month) -> DataFrame:
     """Raw rows of the regular files for one file month, with load_month set to it."""
     regular = (
         files.where((F.col("kind") == "regular") & (F.col("file_month") == F.lit(month).cast("date")))
-        .select("source_file", "file_month")
+        .select("source_file", F.col("file_month").alias("load_month"))
         .distinct()
     )
-    return join_small(raw, regular, ["source_file"], "inner").withColumnRenamed("file_month", "load_month")
+    return rows_of_files(raw, regular)
 
 
 def stratified_sample(df: DataFrame, row_id_cols: list[str], stratum: str, fraction: float, seed: int) -> DataFrame:

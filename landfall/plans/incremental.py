@@ -1,9 +1,9 @@
 """Incremental maintenance of the immigration table: new deliveries and re-sent corrections.
 
-Both jobs are idempotent by construction. New files are written into their own folders of the
-table, so replaying a file replaces it instead of appending it twice; the progress mark is
-stored only after the write commits. Re-sent corrections rewrite only the months they touch, staged first in the
-warehouse so the job never overwrites a path it is reading.
+All jobs are idempotent by construction. New files are written into their own folders of the table, so
+replaying a file replaces it instead of appending it twice; the shared ledger says which files the
+table holds, and it and the progress mark are written only after the rows. Re-sent corrections rewrite
+only the months they change, staged first in the warehouse so no job overwrites a path it is reading.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from landfall.operators.arrivals import file_deliveries, immigration, latest_row_per_record
+from landfall.operators.arrivals import file_deliveries, immigration, latest_row_per_record, rows_of_files
 from landfall.operators.joins import join_small
-from landfall.plans.storage import read_stored, table_location, write_month, write_months
+from landfall.plans.ledger import note_files, read_ledger
+from landfall.plans.storage import read_stored, remove_own_folder, table_location, write_month, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType())])
@@ -37,44 +38,62 @@ def write_mark(spark: SparkSession, progress_path: str, mark: _dt.datetime) -> N
     spark.createDataFrame([(mark,)], MARK_SCHEMA).write.mode("overwrite").parquet(progress_path)
 
 
+def _store_files(spark: SparkSession, raw: DataFrame, new_files: DataFrame, warehouse: str) -> bool:
+    """Write the rows of whole files (source_file, load_month) into their own folders and note them in
+    the ledger; false if there are none."""
+    months = [r["load_month"] for r in new_files.select("load_month").distinct().collect()]
+    if months:
+        rows = immigration(rows_of_files(raw, new_files), keep=("source_file", "load_month"))
+        write_months(rows, warehouse, "immigration")
+        note_files(spark, warehouse, new_files, months)
+    return bool(months)
+
+
 def incremental_file_load(
-    spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, progress_path: str,
-    default_mark: _dt.datetime, table: str = "immigration",
+    spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, progress_path: str, default_mark: _dt.datetime
 ) -> DataFrame:
     """Append to the immigration table the rows of files first delivered after the stored mark.
 
-    Returns the rows appended, each with source_file and load_month. A file logged twice is
-    loaded once; a rerun with the new mark appends nothing; a run stopped before storing the
-    mark writes its files again in their own folders, so each file still appears once.
+    Files that this table already holds are left alone, and files after `default_mark` that another
+    load has removed since come back. Returns the rows appended, each with source_file and load_month.
+    A file logged twice is loaded once; a rerun with the new mark appends nothing; a run stopped
+    before it noted its files writes them again in their own folders, so each still appears once.
     """
     mark = read_mark(spark, progress_path, default_mark)
-    new_files = (
-        file_deliveries(files)
-        .where(F.col("first_delivered_at") > F.lit(mark))
-        .select("source_file", F.col("file_month").alias("load_month"), "first_delivered_at")
-    )
-    latest = new_files.agg(F.max("first_delivered_at")).first()[0]
-    rows = immigration(join_small(raw, new_files.drop("first_delivered_at"), ["source_file"], "inner"),
-                       keep=("source_file", "load_month"))
-    if latest is None:
-        return rows.limit(0)
-    write_months(rows, warehouse, table)
-    write_mark(spark, progress_path, latest)
-    loaded = new_files.select("source_file")
-    return join_small(read_stored(spark, warehouse, table), loaded, ["source_file"], "left_semi").select(
+    at, ledger = F.col("first_delivered_at"), read_ledger(spark, warehouse).select("source_file", "held")
+    due = (at > F.lit(mark)) | (F.col("held").isNotNull() & (at > F.lit(default_mark)))
+    logged = file_deliveries(files).join(ledger, "source_file", "left").where(due & ~F.coalesce("held", F.lit(False)))
+    # The ledger changes below, so the files are fixed before: a few rows per million arrivals.
+    listed = [(r[0], r[1], r[2]) for r in logged.select("source_file", "file_month", "first_delivered_at").collect()]
+    new_files = spark.createDataFrame([r[:2] for r in listed], "source_file string, load_month date")
+    if not _store_files(spark, raw, new_files, warehouse):
+        return immigration(raw.withColumn("load_month", F.lit(None).cast("date")), keep=("source_file", "load_month")).limit(0)
+    write_mark(spark, progress_path, max(time.astimezone() for time in [mark, *(r[2] for r in listed)]))
+    return join_small(read_stored(spark, warehouse, "immigration"), new_files.select("source_file"), ["source_file"], "left_semi").select(
         *IMMIGRATION_COLUMNS, "source_file", "load_month"
     )
 
 
-def upsert_resent_arrivals(
-    spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, table: str = "immigration"
-) -> DataFrame:
+def load_missing_files(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str) -> DataFrame:
+    """Append every logged file that the immigration table lacks by the ledger, however early it came.
+
+    Returns the ledger of the logged files: source_file, load_month and the file's rows in the table.
+    Running again changes nothing.
+    """
+    logged = file_deliveries(files).select("source_file", F.col("file_month").alias("load_month"))
+    held = read_ledger(spark, warehouse).where("held")
+    missing = logged.join(held, "source_file", "left_anti").collect()  # a few rows per million arrivals
+    _store_files(spark, raw, spark.createDataFrame(missing, logged.schema), warehouse)
+    return logged.join(read_ledger(spark, warehouse).select("source_file", "row_count"), "source_file")
+
+
+def upsert_resent_arrivals(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str) -> DataFrame:
     """Merge every re-sent file into the stored immigration table.
 
     Applying the resends in delivery order equals applying, per record number, its last
     re-sent version: all stored rows of that cicid give way to one immigration row of it
-    (none when it is not an air arrival), in the resend's file month. Only months holding an
-    affected cicid are rewritten. Reapplying changes nothing.
+    (none when it is not an air arrival), in the resend's file month. Only months whose rows
+    change are rewritten, so reapplying writes nothing.
     """
     deliveries = file_deliveries(files).where(F.col("kind") == "resend")
     resent = join_small(raw, deliveries, ["source_file"], "inner")
@@ -84,32 +103,41 @@ def upsert_resent_arrivals(
     replacement = immigration(last, keep=("file_month", "source_file")).withColumnRenamed("file_month", "load_month")
     keys = last.select(F.col("cicid").try_cast("int").alias("cicid")).where(F.col("cicid").isNotNull()).distinct()
 
-    stored = read_stored(spark, warehouse, table)
-    touched = stored.join(keys, "cicid", "left_semi").select("load_month").distinct()
-    months = {r["load_month"] for r in touched.collect()} | {r["load_month"] for r in replacement.select("load_month").distinct().collect()}
+    stored = read_stored(spark, warehouse, "immigration")
+    # A month changes if the rows that go and those that come differ in number or in the sum of their hashes.
+    content = F.xxhash64(*IMMIGRATION_COLUMNS, "source_file").cast("decimal(20,0)")
+    signed = lambda rows, sign: rows.select("load_month", F.lit(sign).alias("n"), (content * sign).alias("h"))
+    balance = signed(stored.join(keys, "cicid", "left_semi"), -1).unionByName(signed(replacement, 1))
+    changed = balance.groupBy("load_month").agg(F.sum("n").alias("n"), F.sum("h").alias("h")).where("n != 0 or h != 0")
+    months = sorted(r["load_month"] for r in changed.collect())
     if months:
-        kept = stored.where(F.col("load_month").isin(list(months))).join(keys, "cicid", "left_anti")
-        merged = kept.unionByName(replacement)
+        kept = stored.where(F.col("load_month").isin(months)).join(keys, "cicid", "left_anti")
+        merged = kept.unionByName(replacement.where(F.col("load_month").isin(months)))
         # Stage the rewritten months first: a job may not overwrite the files it reads.
-        staging = table_location(warehouse, f"_staging_{table}_{uuid.uuid4().hex[:12]}")
+        staging = table_location(warehouse, f"_staging_immigration_{uuid.uuid4().hex[:12]}")
         merged.write.partitionBy("load_month").parquet(staging)
         staged = spark.read.schema(merged.schema).parquet(staging)
-        for month in sorted(months):  # one that corrections left without any row is emptied
-            write_month(staged.where(F.col("load_month") == F.lit(month)), warehouse, table, month)
-        _remove_own_folder(spark, staging)
-    return read_stored(spark, warehouse, table).drop("source_file")
+        for month in months:  # one that corrections left without any row is emptied
+            write_month(staged.where(F.col("load_month") == F.lit(month)), warehouse, "immigration", month)
+        remove_own_folder(spark, staging)
+    _note_merged(spark, warehouse, deliveries, months)
+    return read_stored(spark, warehouse, "immigration").drop("source_file")
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created, through Hadoop's file system API so it works
-    on any store Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+def _note_merged(spark: SparkSession, warehouse: str, resends: DataFrame, months: list[_dt.date]) -> None:
+    """Note the resends as held, and the new row counts of the files in changed months."""
+    held = read_ledger(spark, warehouse).where("held").select("source_file", "load_month")
+    merged = resends.select("source_file", F.col("file_month").alias("load_month"))
+    new = merged.join(held, "source_file", "left_anti").unionByName(held.where(F.col("load_month").isin(months)))
+    notes = new.distinct().collect()  # a few rows per million arrivals
+    if notes:
+        files = spark.createDataFrame(notes, "source_file string, load_month date")
+        note_files(spark, warehouse, files, sorted({r["load_month"] for r in notes}))
 
 
 def _sqls() -> dict[str, str]:
     from landfall.operators.arrivals import IMMIGRATION_SQL
+    from landfall.operators.fact import fact_sql
 
     files = "SELECT source_file, min(file_month) AS file_month, min(delivered_at) AS first_delivered_at FROM arrival_files GROUP BY source_file"
     imm_with_file = IMMIGRATION_SQL.replace("FROM arrival_records", ", source_file FROM arrival_records")
@@ -137,7 +165,12 @@ def _sqls() -> dict[str, str]:
         WHERE CAST(trunc(cicid_raw) AS INTEGER) NOT IN (
           SELECT CAST(trunc(cicid) AS INTEGER) FROM arrival_records JOIN ({resend}) USING (source_file))
     """
-    return {"logged": logged, "since_mark": since_mark, "upsert": upsert}
+    ledger = f"""
+        SELECT f.source_file, f.file_month AS load_month, count(i.source_file) AS row_count
+        FROM ({files}) f LEFT JOIN ({imm_with_file}) i USING (source_file) GROUP BY ALL
+    """
+    corrected_fact = fact_sql(False, upsert).replace("i.visa_code\nFROM", "i.visa_code, i.load_month\nFROM")
+    return {"logged": logged, "since_mark": since_mark, "upsert": upsert, "ledger": ledger, "fact": corrected_fact}
 
 
 _SQL = _sqls()
@@ -145,3 +178,7 @@ _SQL = _sqls()
 LOGGED_IMMIGRATION_SQL = _SQL["logged"]
 INCREMENTAL_FILE_LOAD_SQL = _SQL["since_mark"]
 UPSERT_RESENT_ARRIVALS_SQL = _SQL["upsert"]
+# Every logged file with its rows in a complete immigration table.
+LOAD_MISSING_FILES_SQL = _SQL["ledger"]
+# The fact rows of all months of the corrected immigration table.
+REFRESHED_FACT_SQL = _SQL["fact"]

@@ -12,18 +12,18 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from landfall.operators import labels
-from landfall.operators.arrivals import immigration, month_input
+from landfall.operators.arrivals import immigration, rows_of_files
 from landfall.operators.fact import imm_city_demographics
-from landfall.operators.joins import join_small
 from landfall.operators.places import airport_detail, cities_demographics
+from landfall.plans.ledger import note_files, read_notes, strike_out_months
 from landfall.plans.storage import (
     DataQualityError,
     as_date,
     read_month,
     read_stored,
+    table_exists,
     table_location,
     write_month,
     write_months,
@@ -136,11 +136,20 @@ def check_fact_month(spark: SparkSession, warehouse: str, month) -> DataFrame:
     return gate_month(spark, warehouse, FACT, month)
 
 
+def _regular_files(files: DataFrame, months: list[_dt.date]) -> DataFrame:
+    """The regular files of some months, each once: source_file and load_month."""
+    wanted = F.col("file_month").isin(months) & (F.col("kind") == "regular")
+    return files.where(wanted).select("source_file", F.col("file_month").alias("load_month")).distinct()
+
+
 def _write_immigration_month(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, month) -> DataFrame:
     """Write one file month of arrivals into its partition and gate it; returns the gate's row."""
     m = as_date(month)
+    month_files = _regular_files(files, [m])
     _note_progress(spark, warehouse, [m], completed=False)
-    write_month(immigration(month_input(raw, files, m), keep=("load_month", "source_file")), warehouse, IMMIGRATION, m)
+    strike_out_months(spark, warehouse, [m])
+    write_month(immigration(rows_of_files(raw, month_files), keep=("load_month", "source_file")), warehouse, IMMIGRATION, m)
+    note_files(spark, warehouse, month_files, [m])
     return gate_month(spark, warehouse, IMMIGRATION, m)
 
 
@@ -199,15 +208,6 @@ def _report(spark: SparkSession, warehouse: str, months: list[_dt.date]) -> Data
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
-    """Whether a stored table can be read (works for any file system Spark can list)."""
-    try:
-        read_stored(spark, warehouse, table).schema
-    except AnalysisException:
-        return False
-    return True
-
-
 def _progress_path(warehouse: str) -> str:
     return table_location(warehouse, PROGRESS)
 
@@ -236,19 +236,20 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
     """
     if not months:
         return
-    wanted = F.col("file_month").isin(months) & (F.col("kind") == "regular")
-    month_files = files.where(wanted).select("source_file", F.col("file_month").alias("load_month")).distinct()
-    incoming = immigration(join_small(raw, month_files, ["source_file"], "inner"), keep=("load_month", "source_file"))
+    month_files = _regular_files(files, months)
+    incoming = immigration(rows_of_files(raw, month_files), keep=("load_month", "source_file"))
     present = {r["load_month"] for r in incoming.groupBy("load_month").count().collect()}
     missing = [m for m in months if m not in present]
     if missing:
         raise DataQualityError(f"no incoming arrivals for {', '.join(m.isoformat() for m in missing)}")
     _note_progress(spark, warehouse, months, completed=False)
+    strike_out_months(spark, warehouse, months)
     if table_exists(spark, warehouse, IMMIGRATION):
         earlier = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))
         for r in earlier.select("load_month").distinct().collect():  # may hold files that do not come again
             write_month(incoming.limit(0), warehouse, IMMIGRATION, r["load_month"])
     write_months(incoming, warehouse, IMMIGRATION)
+    note_files(spark, warehouse, month_files, months)
 
     stored = read_stored(spark, warehouse, IMMIGRATION).where(F.col("load_month").isin(months))
     detail = read_stored(spark, warehouse, "airport_detail")
@@ -261,6 +262,29 @@ def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse
     write_months(fact, warehouse, FACT)
 
 
+def outdated_fact_months(spark: SparkSession, warehouse: str) -> list[_dt.date]:
+    """Months whose stored arrivals changed after their fact rows were last built."""
+    changed = read_notes(spark, warehouse).groupBy("load_month").agg(F.max("noted_at").alias("changed_at"))
+    if table_exists(spark, warehouse, PROGRESS):
+        notes = spark.read.parquet(_progress_path(warehouse)).where("completed")
+        built = notes.groupBy("load_month").agg(F.max("noted_at").alias("built_at"))
+        changed = changed.join(built, "load_month", "left").where("built_at is null or built_at < changed_at")
+    return sorted(r["load_month"] for r in changed.select("load_month").collect())
+
+
+def refresh_fact(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Bring the fact table in line with the stored arrivals; returns the whole fact table.
+
+    Only months whose arrivals changed since their fact rows were built are rebuilt, from the stored
+    dimensions. A month left without fact rows is stored empty. Running again writes nothing.
+    """
+    months = outdated_fact_months(spark, warehouse)
+    for month in months:
+        write_month(build_fact_month(spark, warehouse, month), warehouse, FACT, month)
+        _note_progress(spark, warehouse, [month], completed=True)
+    return read_stored(spark, warehouse, FACT)
+
+
 def _load_in_batches(
     spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, months: list[_dt.date], at_once: int
 ) -> None:
@@ -322,6 +346,8 @@ __all__ = [
     "load_month_fact",
     "load_month_immigration",
     "load_months",
+    "outdated_fact_months",
+    "refresh_fact",
     "rerun_month",
     "resume_backfill",
 ]

@@ -49,9 +49,11 @@ def write_table(df: DataFrame, warehouse: str, table: str) -> str:
     return path
 
 
-def read_stored(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+def read_stored(spark: SparkSession, warehouse: str, table: str, with_parts: bool = False) -> DataFrame:
+    """A stored table; `with_parts` keeps the column that says which landed part a row came from."""
     reader = spark.read.schema(DECLARED[table]) if table in DECLARED else spark.read
-    return reader.parquet(table_location(warehouse, table))
+    df = reader.parquet(table_location(warehouse, table))
+    return df if with_parts else df.drop("landed_part")
 
 
 def _by_file(df: DataFrame) -> list[str]:
@@ -92,5 +94,20 @@ def read_month(spark: SparkSession, warehouse: str, table: str, month) -> DataFr
     return df.where(F.col("load_month") == F.lit(m)).drop("source_file")
 
 
+def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
+    """Whether a stored table can be read (works for any file system Spark can list)."""
+    try:
+        read_stored(spark, warehouse, table).schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that this run created, on any store that Spark writes to."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def months_of(year: int) -> list[_dt.date]:
     return [_dt.date(year, m, 1) for m in range(1, 13)]

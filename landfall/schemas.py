@@ -54,12 +54,13 @@ IMMIGRATION_COLUMNS = [
     "gender", "birth_year", "visatype", "airline", "fltno", "admnum", "matflag",
 ]
 
-# The stored immigration table: those columns, and the month and delivered file of its folders.
+# The stored immigration table: those columns, the landed part that a stream read a row from, and the
+# month and delivered file of its folders.
 IMMIGRATION_TABLE_SCHEMA = (
     "cicid int, month int, year int, birth_country int, residence_country int, state_code string, "
     "airport_code string, visa_code int, transport_code int, arrival_date date, departure_date date, "
     "gender string, birth_year int, visatype string, airline string, fltno string, admnum bigint, "
-    "matflag string, load_month date, source_file string"
+    "matflag string, landed_part string, load_month date, source_file string"
 )
 
 # The log of delivered arrival files.

@@ -10,13 +10,15 @@ Files missing from the delivery log are dropped by a stream-static join with the
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.arrivals import file_deliveries, immigration
 from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
-from landfall.plans.storage import read_stored, write_months
+from landfall.plans.ledger import note_files, read_ledger
+from landfall.plans.storage import read_stored, remove_own_folder, table_exists, table_location, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 
 # A row is late when it is more than this many days behind the latest arrival date seen in
@@ -50,19 +52,50 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _store_landed(batch: DataFrame, warehouse: str) -> None:
+    """Store the landed parts of a batch in the folders of their delivered files.
+
+    Rows of other parts of these files stay; rows of the same parts, from a batch that stopped, give
+    way. A file that the ledger has as loaded whole is left alone.
+    """
+    spark = batch.sparkSession
+    parts = batch.select("source_file", "load_month", "landed_part").distinct()
+    whole = read_ledger(spark, warehouse).where("held and whole")
+    parts = parts.join(whole, "source_file", "left_anti").collect()  # as many as files in a batch
+    if not parts:
+        return
+    names, months, landed = ({r[i] for r in parts} for i in range(3))
+    rows = immigration(batch.where(F.col("source_file").isin(names)), keep=("landed_part", "load_month", "source_file"))
+    staging = None
+    if table_exists(spark, warehouse, "immigration"):
+        stored = read_stored(spark, warehouse, "immigration", with_parts=True)
+        stored = stored.where(F.col("load_month").isin(months) & F.col("source_file").isin(names))
+        earlier = stored.where(F.col("landed_part").isNotNull() & ~F.col("landed_part").isin(landed))
+        if not earlier.isEmpty():
+            # A job may not overwrite the files it reads.
+            staging = table_location(warehouse, f"_staging_stream_{uuid.uuid4().hex[:12]}")
+            rows = rows.unionByName(earlier)
+            rows.write.parquet(staging)
+            rows = spark.read.schema(rows.schema).parquet(staging)
+    write_months(rows, warehouse, "immigration")
+    if staging:
+        remove_own_folder(spark, staging)
+    files = spark.createDataFrame(list({r[:2] for r in parts}), "source_file string, load_month date")
+    note_files(spark, warehouse, files, list(months), whole=False)
+
+
 def stream_immigration_ingest(
-    spark: SparkSession, landing: str, files: DataFrame, warehouse: str, checkpoint: str
+    spark: SparkSession, landing: str, files: DataFrame, warehouse: str, checkpoint: str, files_per_batch: int = 16
 ) -> DataFrame:
     """Append each delivered file's rows to the immigration table; returns the table.
 
-    A batch is one landed file, which must hold the delivered file whole. It is written to that
-    file's own folder of the table, so a batch that runs again after a stop replaces what it wrote
-    before. Other loads may write the table between two runs. Runs until the landed files are
-    processed.
+    A delivered file may land as one file or as several parts, at any time; each row is stored with
+    the part it came in. A batch that runs again after a stop replaces what it wrote before. Other
+    loads may write the table between two runs. Runs until the landed files are processed.
     """
-    rows = immigration(_logged(delivered_stream(spark, landing), files), keep=("source_file", "load_month"))
+    landed = delivered_stream(spark, landing, files_per_batch).withColumn("landed_part", F.col("_metadata.file_path"))
     query = (
-        rows.writeStream.foreachBatch(lambda batch, _: write_months(batch, warehouse, "immigration"))
+        _logged(landed, files).writeStream.foreachBatch(lambda batch, _: _store_landed(batch, warehouse))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

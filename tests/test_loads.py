@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from landfall import jobs
 from landfall.operators.arrivals import immigration as IMMIGRATION
 from landfall.plans import incremental, loads
+from landfall.plans.ledger import read_ledger
 from landfall.plans.storage import DataQualityError, month_location, read_stored, write_month
 from landfall.schemas import RAW_ARRIVAL_SCHEMA
+from landfall.streaming import arrivals as streams
 
 from conftest import RAW_TABLES, canon
 
@@ -180,3 +182,81 @@ def test_changed_airports_show_in_the_next_month(spark, sf0001, scratch_dir):
     fact = read_stored(spark, warehouse, "imm_city_demographics")
     names = {r.load_month.month: r.names for r in fact.groupBy("load_month").agg(F.collect_set("airport_name").alias("names")).collect()}
     assert names[5] == ["Renamed"] and "Renamed" not in names[4]
+
+
+def _ledger(spark, warehouse):
+    return {r.source_file: r.row_count for r in read_ledger(spark, warehouse).where("held").collect()}
+
+
+def _stored_files(spark, warehouse):
+    counts = read_stored(spark, warehouse, "immigration").groupBy("source_file").count().collect()
+    return {r.source_file: r["count"] for r in counts}
+
+
+def test_files_that_a_month_load_removed_come_back(spark, sf0001, scratch_dir):
+    jobs.incremental_file_load(spark, sf0001, warehouse=scratch_dir)
+    before = _snapshot(spark, scratch_dir, "immigration")
+    jobs.load_month_immigration(spark, sf0001, _dt.date(2016, 9, 1), scratch_dir)
+    assert _snapshot(spark, scratch_dir, "immigration") != before
+    resent = jobs.incremental_file_load(spark, sf0001, warehouse=scratch_dir)
+    assert {r.load_month for r in resent.collect()} == {_dt.date(2016, 9, 1)}
+    assert _snapshot(spark, scratch_dir, "immigration") == before
+    # What is left are the files from before the mark, and then nothing.
+    jobs.load_missing_files(spark, sf0001, scratch_dir)
+    whole = _snapshot(spark, scratch_dir, "immigration")
+    assert _ledger(spark, scratch_dir) == _stored_files(spark, scratch_dir)
+    assert set(_ledger(spark, scratch_dir)) == {r.source_file for r in jobs.arrival_files(spark, sf0001).collect()}
+    jobs.load_missing_files(spark, sf0001, scratch_dir)
+    assert _snapshot(spark, scratch_dir, "immigration") == whole
+
+
+def test_the_fact_follows_corrected_arrivals(spark, sf0001, scratch_dir):
+    jobs.backfill_year(spark, sf0001, warehouse=scratch_dir)
+    assert loads.outdated_fact_months(spark, scratch_dir) == []
+    jobs.upsert_resent_arrivals(spark, sf0001, scratch_dir)
+    changed = loads.outdated_fact_months(spark, scratch_dir)
+    assert 0 < len(changed) < 12
+    listing = lambda: {m: sorted(os.listdir(month_location(scratch_dir, "imm_city_demographics", _dt.date(2016, m, 1)))) for m in range(1, 13)}
+    files = listing()
+    refreshed = canon(jobs.refresh_fact_after_resends(spark, scratch_dir).collect())
+    assert {m for m in range(1, 13) if listing()[m] != files[m]} == {m.month for m in changed}
+    rebuilt = [r for m in range(1, 13) for r in loads.build_fact_month(spark, scratch_dir, _dt.date(2016, m, 1)).collect()]
+    assert refreshed == canon(rebuilt)
+    # Neither the correction nor the refresh writes anything when run again.
+    files = listing()
+    jobs.upsert_resent_arrivals(spark, sf0001, scratch_dir)
+    assert loads.outdated_fact_months(spark, scratch_dir) == []
+    assert canon(jobs.refresh_fact_after_resends(spark, scratch_dir).collect()) == refreshed and listing() == files
+
+
+def _land(rows, folder, name):
+    rows.coalesce(1).write.parquet(os.path.join(folder, "_written", name))
+    written = next(f for f in os.listdir(os.path.join(folder, "_written", name)) if f.endswith(".parquet"))
+    os.makedirs(os.path.join(folder, "landing"), exist_ok=True)
+    os.rename(os.path.join(folder, "_written", name, written), os.path.join(folder, "landing", name))
+
+
+def test_files_that_land_in_parts(spark, sf0001, scratch_dir):
+    raw, files = jobs.raw_arrivals(spark, sf0001), jobs.arrival_files(spark, sf0001)
+    name = files.where("kind = 'regular'").orderBy("delivered_at").first().source_file
+    one = raw.where(F.col("source_file") == name)
+    landing, warehouse = (os.path.join(scratch_dir, x) for x in ("landing", "warehouse"))
+
+    def ingest(checkpoint):
+        streams.stream_immigration_ingest(spark, landing, files, warehouse, os.path.join(scratch_dir, checkpoint), files_per_batch=1)
+        return _snapshot(spark, warehouse, "immigration")
+
+    want = canon(IMMIGRATION(one.join(files.select("source_file", "file_month"), "source_file"), keep=("file_month", "source_file")).distinct().collect())
+    _land(one.where("cicid % 3 = 0"), scratch_dir, "part-0.parquet")
+    _land(one.where("cicid % 3 = 1"), scratch_dir, "part-1.parquet")
+    ingest("first")
+    _land(one.where("cicid % 3 = 2"), scratch_dir, "part-2.parquet")
+    whole = ingest("first")
+    assert len(whole) == IMMIGRATION(one).count() and sorted(set(map(repr, whole))) == sorted(map(repr, want))
+    # A stream that starts anew reads all parts again, and stores each once.
+    assert ingest("second") == whole
+    assert _ledger(spark, warehouse) == {name: len(whole)}
+    # A file that another load has stored whole is left alone.
+    month = files.where(F.col("source_file") == name).first().file_month
+    jobs.load_month_immigration(spark, sf0001, month, warehouse)
+    assert ingest("third") == whole
