@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import columns as C
 from landfall.operators import approx, arrivals, drivers, fact, history, labels, models, nearest, places, quality, reports, stays
-from landfall.plans import incremental, loads
+from landfall.plans import incremental, loads, sketches
 from landfall.plans.storage import months_of, table_location
 from landfall.session import run_dir
 from landfall.schemas import RAW_ARRIVAL_COLUMNS
@@ -460,6 +460,24 @@ def upsert_resent_arrivals(spark: SparkSession, root: str, warehouse: str) -> Da
     return incremental.upsert_resent_arrivals(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)
 
 
+def refresh_and_load_month(spark: SparkSession, root: str, month=DEFAULT_MONTH, warehouse: str | None = None) -> DataFrame:
+    """Rebuild all dimensions, then load and gate a month of both tables: rows written for each table."""
+    warehouse = warehouse or run_dir(spark, "month")
+    dimensions = load_dimensions(spark, root, warehouse).withColumn("load_month", F.lit(None).cast("date"))
+    return dimensions.unionByName(load_month(spark, root, month, warehouse, refresh_dimensions=False).drop("passed")).select(
+        "table_name", "load_month", "row_count"
+    )
+
+
+def distinct_admissions_range(
+    spark: SparkSession, root: str, first: tuple[int, int] = (2016, 1), last: tuple[int, int] = (2016, 12), warehouse: str | None = None
+) -> DataFrame:
+    """Store a sketch of each port and month, then answer a range of months from the sketches alone."""
+    warehouse = warehouse or run_dir(spark, "sketches")
+    sketches.store_admission_sketches(immigration(spark, root), warehouse)
+    return sketches.distinct_admissions(spark, warehouse, first, last)
+
+
 def load_missing_files(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
     return incremental.load_missing_files(spark, raw_arrivals(spark, root, validate=True), arrival_files(spark, root), warehouse)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from landfall.plans.storage import read_stored, table_location
+from landfall.plans.storage import read_stored, table_exists, table_location
 
 LEDGER = "_loaded_files"
 #: `whole` is false for a file that a stream stores part by part.
@@ -50,6 +50,8 @@ def note_files(spark: SparkSession, warehouse: str, files: DataFrame, months: li
 
 def strike_out_months(spark: SparkSession, warehouse: str, months: list[_dt.date]) -> None:
     """Note that the rows of all files of some months are about to be removed."""
+    if not table_exists(spark, warehouse, LEDGER):
+        return
     gone = read_ledger(spark, warehouse).where(F.col("held") & F.col("load_month").isin(months))
     if not gone.isEmpty():
         _append(gone.withColumns({"held": F.lit(False), "row_count": F.lit(0).cast("bigint")}), warehouse)

@@ -222,8 +222,9 @@ def completed_months(spark: SparkSession, warehouse: str) -> set[_dt.date]:
 
 def _note_progress(spark: SparkSession, warehouse: str, months: list[_dt.date], completed: bool) -> None:
     """Note that months are complete, or are about to be rewritten; the last note of a month counts."""
-    noted = spark.createDataFrame([(m,) for m in months], T.StructType([T.StructField("load_month", T.DateType())]))
-    noted.select("load_month", F.lit(completed).alias("completed"), F.current_timestamp().alias("noted_at")).coalesce(1).write.mode("append").parquet(_progress_path(warehouse))
+    noted = spark.range(0, 1, 1, 1).select(F.explode(F.array(*map(F.lit, months))).alias("load_month"))
+    noted = noted.select("load_month", F.lit(completed).alias("completed"), F.current_timestamp().alias("noted_at"))
+    noted.write.mode("append").parquet(_progress_path(warehouse))
 
 
 def load_months(spark: SparkSession, raw: DataFrame, files: DataFrame, warehouse: str, months: list[_dt.date]) -> None:
@@ -410,3 +411,7 @@ def _dimension_counts_sql() -> str:
 
 LOAD_CODE_LISTS_SQL = _code_list_counts_sql()
 LOAD_DIMENSIONS_SQL = _dimension_counts_sql()
+REFRESH_AND_LOAD_MONTH_SQL = (
+    f"SELECT table_name, CAST(NULL AS DATE) AS load_month, row_count FROM ({LOAD_DIMENSIONS_SQL}) "
+    f"UNION ALL SELECT table_name, load_month, row_count FROM ({LOAD_MONTH_SQL})"
+)

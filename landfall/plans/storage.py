@@ -103,6 +103,12 @@ def table_exists(spark: SparkSession, warehouse: str, table: str) -> bool:
     return True
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, on any store that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created, on any store that Spark writes to."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

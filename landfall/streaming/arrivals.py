@@ -9,16 +9,18 @@ Files missing from the delivery log are dropped by a stream-static join with the
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.operators.arrivals import file_deliveries, immigration
+from landfall.functions.columns import cast_int, mmddyyyy_date
+from landfall.operators.arrivals import AIR, file_deliveries, immigration
 from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from landfall.plans.ledger import note_files, read_ledger
-from landfall.plans.storage import read_stored, remove_own_folder, table_exists, table_location, write_months
+from landfall.plans.storage import path_exists, read_stored, remove_own_folder, table_exists, table_location, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 
 # A row is late when it is more than this many days behind the latest arrival date seen in
@@ -156,6 +158,71 @@ def latest_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     return log.groupBy("airport_code", "arrival_date").agg(F.max_by("arrivals", "batch_id").alias("arrivals"))
 
 
+STAY = "cicid bigint, airport_code string, visatype string, admitted_until date"
+
+
+def _open_stays(batch: DataFrame) -> DataFrame:
+    """The records of a file, each once, with `open`: an air arrival with a date to leave by and no departure."""
+    until = mmddyyyy_date("dtaddto")
+    is_open = (cast_int("i94mode") == AIR) & F.col("depdate").isNull() & until.isNotNull()
+    rows = batch.select(
+        F.col("cicid").cast("bigint").alias("cicid"), F.col("i94port").alias("airport_code"), "visatype",
+        until.alias("admitted_until"), F.coalesce(is_open, F.lit(False)).alias("open"),
+    )
+    return rows.dropDuplicates(["cicid"])
+
+
+def stream_expired_stays(spark: SparkSession, landing: str, files: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Report each open stay once, when a file arrives after its admitted-until date; returns all reports.
+
+    Delivered files are read one at a time, each landed whole; a record takes the place of the earlier
+    one of its number. What is open and not yet due is kept as a table below `folder`, so a stay is
+    reported though no record of it comes again, and the table holds only stays that can still run
+    out. Batches write it to two folders in turn and their reports to one each, so a batch that runs
+    again after a stop starts from the same stays and replaces what it wrote.
+    """
+    reports = os.path.join(folder, "reports")
+    report_schema = f"{STAY}, reported_at timestamp, batch_id bigint"
+
+    def kept_before(batch_id: int) -> DataFrame:
+        tables = [os.path.join(folder, f"open-{i}") for i in (0, 1)]
+        schema = f"{STAY}, batch_id bigint"
+        slots = [spark.read.schema(schema).parquet(t) for t in tables if path_exists(spark, t)]
+        slots = [(slot.agg(F.max("batch_id")).first()[0], slot) for slot in slots]
+        earlier = [(b, slot) for b, slot in slots if b < batch_id]
+        stays = max(earlier, key=lambda x: x[0])[1] if earlier else spark.createDataFrame([], schema)
+        return stays.where("cicid is not null").drop("batch_id")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        delivered = batch.agg(F.max("first_delivered_at")).first()[0]
+        if delivered is None:
+            return
+        today = delivered.astimezone(_dt.timezone.utc).date()
+        new = _open_stays(batch)
+        fresh = new.where("open").drop("open")
+        if path_exists(spark, reports):
+            known = spark.read.schema(report_schema).parquet(reports).where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(known.select("cicid"), "cicid", "left_anti")
+        stays = kept_before(batch_id).join(new.select("cicid"), "cicid", "left_anti").unionByName(fresh)
+        due = F.col("admitted_until") < F.lit(today)
+        found = stays.where(due).withColumn("reported_at", F.lit(delivered))
+        found.write.mode("overwrite").parquet(os.path.join(reports, f"batch_id={batch_id}"))
+        # A row without a number marks the batch, also when no stay is left.
+        marked = stays.where(~due).unionByName(spark.range(0, 1, 1, 1).select(F.lit(None).cast("bigint").alias("cicid")), allowMissingColumns=True)
+        slot = os.path.join(folder, f"open-{batch_id % 2}")
+        marked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(slot)
+
+    log = file_deliveries(files).select("source_file", "first_delivered_at")
+    query = (
+        delivered_stream(spark, landing).join(log, "source_file").writeStream.foreachBatch(report)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return spark.read.schema(report_schema).parquet(reports).drop("batch_id")
+
+
 def stream_dedupe_arrivals(
     spark: SparkSession, landing: str, files: DataFrame, table_path: str, checkpoint: str
 ) -> DataFrame:
@@ -192,9 +259,21 @@ def _sqls() -> dict[str, str]:
         WHERE hi IS NULL OR arrival_date >= hi - {LATENESS_DAYS} GROUP BY ALL"""
     dedupe = (f"SELECT DISTINCT ON (r.cicid) r.* FROM arrival_records r JOIN ({files}) f USING (source_file) "
               "ORDER BY r.cicid, f.first_delivered_at")
-    return {"counts": counts, "dedupe": dedupe}
+    expired = f"""
+        WITH f AS (SELECT *, row_number() OVER (ORDER BY first_delivered_at, source_file) AS n FROM ({files})),
+        r AS (SELECT DISTINCT ON (cicid, source_file) r.*, n FROM arrival_records r JOIN f USING (source_file)),
+        v AS (
+          SELECT *, lead(n) OVER (PARTITION BY cicid ORDER BY n) AS next_n,
+                 CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS until
+          FROM r)
+        SELECT DISTINCT ON (v.cicid) CAST(v.cicid AS BIGINT) AS cicid, i94port AS airport_code, visatype, until AS admitted_until,
+               CAST(f.first_delivered_at AS TIMESTAMP) AS reported_at
+        FROM v JOIN f ON f.n >= v.n AND (next_n IS NULL OR f.n < next_n) AND CAST(f.first_delivered_at AS DATE) > until
+        WHERE depdate IS NULL AND CAST(trunc(i94mode) AS INTEGER) = 1 ORDER BY v.cicid, f.n"""
+    return {"counts": counts, "dedupe": dedupe, "expired": expired}
 
 
 _SQL = _sqls()
 STREAM_PORT_DAY_COUNTS_SQL = _SQL["counts"]
 STREAM_DEDUPE_ARRIVALS_SQL = _SQL["dedupe"]
+STREAM_EXPIRED_STAYS_SQL = _SQL["expired"]

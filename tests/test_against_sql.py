@@ -87,6 +87,7 @@ CASES = {
     "derive_columns": jobs.DERIVE_COLUMNS_SQL,
     "arrivals_by_airline_month": reports.ARRIVALS_BY_AIRLINE_MONTH_SQL,
     "overstay_rate_by_country": reports.OVERSTAY_RATE_BY_COUNTRY_SQL,
+    "refresh_and_load_month": loads.REFRESH_AND_LOAD_MONTH_SQL,
     "visitors_present_by_state_day": stays.VISITORS_PRESENT_BY_STATE_DAY_SQL,
     "stay_survival_curve": stays.STAY_SURVIVAL_CURVE_SQL,
     "nearest_demographics_city": nearest.NEAREST_DEMOGRAPHICS_CITY_SQL,

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from landfall import jobs
 from landfall.functions.columns import stay_days
 from landfall.operators import models
+from landfall.plans import sketches
 from landfall.schemas import RAW_ARRIVAL_SCHEMA
 
 
@@ -140,3 +142,16 @@ def test_forecast_backtest_is_better_than_last_month(spark, sf001):
         F.avg(F.abs(F.col("last") - F.col("actual"))).alias("naive"),
     ).first()
     assert r.model < 0.9 * r.naive
+
+
+def test_admissions_of_a_range_come_from_stored_sketches(spark, sf001, scratch_dir):
+    imm = jobs.immigration(spark, sf001)
+    exact = lambda rows: {r.airport_code: r.n for r in rows.groupBy("airport_code").agg(F.countDistinct("admnum").alias("n")).collect()}
+    estimate = lambda *months: {r.airport_code: r.distinct_admissions for r in sketches.distinct_admissions(spark, scratch_dir, *months).collect()}
+    whole = {r.airport_code: r.distinct_admissions for r in jobs.distinct_admissions_range(spark, sf001, warehouse=scratch_dir).collect()}
+    assert whole == pytest.approx(exact(imm), rel=0.05)
+    assert estimate((2016, 3), (2016, 5)) == pytest.approx(exact(imm.where("month between 3 and 5")), rel=0.05)
+    # Replacing April leaves the other months.
+    sketches.store_admission_sketches(imm.where("month = 4").withColumn("admnum", F.lit(None).cast("bigint")), scratch_dir)
+    assert set(estimate((2016, 4), (2016, 4)).values()) == {0.0}
+    assert estimate((2016, 5), (2016, 5)) == pytest.approx(exact(imm.where("month = 5")), rel=0.05)
