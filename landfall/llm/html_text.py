@@ -24,7 +24,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?=[\s/])(?:[^>=/]++|/(?!>)|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*+))*+/>"  # empty; a slash in an unquoted value does not close it
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[a-z/!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -37,6 +37,8 @@ BLOCKS = set(
 #: An opening tag ends these elements if they are open, up to the nearest of the containers.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "menu", "dir", "dl", "table"}
+#: Elements that mostly hold others.
+HOLDERS = {"article", "body", "div", "main", "section"}
 #: These may stand inside a paragraph; any other block ends it.
 INLINE_BLOCKS = {"button", "label"}
 
@@ -55,6 +57,11 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     A run of text that a block boundary ends is marked by an element of -1.
     """
     nodes, runs, stack, link, at = [Node(-1, "html", [], False)], [], [0], False, 0
+    open_tags = Counter()  # of the elements on the stack
+
+    def close(i: int) -> None:
+        open_tags.subtract(nodes[node].tag for node in stack[i:])
+        del stack[i:]
 
     def add(text: str) -> None:
         node = nodes[stack[-1]]
@@ -76,19 +83,19 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             runs.append((-1, ""))
             link = False
             if token[2]:
-                for i in range(len(stack) - 1, 0, -1):
+                for i in range(len(stack) - 1, 0, -1) if open_tags[tag] else ():
                     if nodes[stack[i]].tag == tag:
-                        del stack[i:]
+                        close(i)
                         break
                 continue
             if nodes[stack[-1]].tag == "p" and tag not in INLINE_BLOCKS:
-                stack.pop()
-            ended = ENDS.get(tag, ())
+                close(len(stack) - 1)
+            ended = [t for t in ENDS.get(tag, ()) if open_tags[t]]
             for i in range(len(stack) - 1, 0, -1) if ended else ():
                 if nodes[stack[i]].tag in CONTAINERS:
                     break
                 if nodes[stack[i]].tag in ended:
-                    del stack[i:]
+                    close(i)
             if tag == "hr":
                 continue
             attributes = token[4].lower()
@@ -96,6 +103,7 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             main = "data-main" in attributes or (nodes[stack[-1]].main and "data-other" not in attributes)
             nodes.append(Node(stack[-1], tag, names, main))
             stack.append(len(nodes) - 1)
+            open_tags[tag] += 1
     if at < len(html):
         add(unescape(html[at:]))
     return nodes, runs
@@ -106,48 +114,57 @@ def evidence(node: Node) -> list[str]:
     size = node.text
     length = "none" if not size else "short" if size < 30 else "line" if size < 120 else "long"
     links = [f"links {node.linked * 3 // size}"] if size else []
-    return [f"tag {node.tag}", f"length {length}", *links, *(f"name {n}" for n in set(node.names))]
+    where = f"{node.tag} " if node.tag in HOLDERS else ""  # text that stands in them without a paragraph of its own
+    return [f"tag {node.tag}", f"{where}length {length}", *links, *(f"name {n}" for n in set(node.names))]
 
 
 class Model(NamedTuple):
     evidence: dict[str, float]  # log-odds of main text that each sign gives
     root: float
-    below: tuple[float, float]  # chance that a child is main text, under other and under main text
+    #: Chance that a child is main text, under other and under main text, by the tag above it; "" for any.
+    below: dict[str, tuple[float, float]]
+
 
+def train(pages: Iterable[str] = PAGES, smoothing: float = 0.1, common: float = 2.0) -> Model:
+    """Count signs and parent-child states in pages with marked main text.
 
-def train(pages: Iterable[str] = PAGES, smoothing: float = 0.1) -> Model:
-    """Count signs and parent-child states in pages with marked main text."""
-    signs, kinds, children, under = (Counter(), Counter()), [0, 0], [0, 0], [0, 0]
+    The states under a tag count together with `common` children as they are under any tag.
+    """
+    signs, kinds, children, under, trees = (Counter(), Counter()), [0, 0], Counter(), Counter(), 0
     for page in pages:
         nodes, _ = parse(page)
+        trees += 1
         for node in nodes:
             signs[node.main].update(evidence(node))
             kinds[node.main] += 1
             if node.parent >= 0:
-                above = nodes[node.parent].main
-                children[above] += 1
-                under[above] += node.main
+                above = nodes[node.parent]
+                for tag in ("", above.tag):
+                    children[tag, above.main] += 1
+                    under[tag, above.main] += node.main
     odds = {
         sign: math.log((signs[1][sign] + smoothing) / (kinds[1] + 1)) - math.log((signs[0][sign] + smoothing) / (kinds[0] + 1))
         for sign in signs[0] | signs[1]
     }
-    chance = tuple((u + smoothing) / (c + 2 * smoothing) for u, c in zip(under, children))
-    return Model(odds, -3.0, chance)
+    any_tag = [(under["", state] + smoothing) / (children["", state] + 2 * smoothing) for state in (False, True)]
+    mixed = lambda tag: tuple((under[tag, i] + common * any_tag[i]) / (children[tag, i] + common) for i in (False, True))
+    chance = {tag: mixed(tag) for tag, _ in children} | {"": tuple(any_tag)}
+    return Model(odds, math.log(smoothing / (trees + smoothing)), chance)  # a page's top is never main text
 
 
 def marginals(nodes: list[Node], model: Model) -> list[float]:
     """The log-odds that each element is main text, given the whole page."""
-    low, high = model.below
+    below = [model.below.get(nodes[node.parent].tag, model.below[""]) for node in nodes]
     odds = lambda x: math.exp(min(30.0, max(-30.0, x)))
     own = [sum(model.evidence.get(sign, 0.0) for sign in evidence(node)) for node in nodes]
     own[0] += model.root
     up = [0.0] * len(nodes)
     for i in range(len(nodes) - 1, 0, -1):  # children come after their parents
-        x = odds(own[i])
+        (low, high), x = below[i], odds(own[i])
         up[i] = math.log((high * x + 1 - high) / (low * x + 1 - low))
         own[nodes[i].parent] += up[i]
     for i in range(1, len(nodes)):
-        y = odds(own[nodes[i].parent] - up[i])
+        (low, high), y = below[i], odds(own[nodes[i].parent] - up[i])
         own[i] += math.log((high * y + low) / ((1 - high) * y + 1 - low))
     return own
 

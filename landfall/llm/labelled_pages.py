@@ -36,4 +36,14 @@ PAGES = [
     <section class="text" data-main><h2>On bread</h2><p>{TALK}</p><p>{MORE}</p><ol><li>Mix flour and water.</li><li>Wait.</li></ol><p>{LAST}</p></section>
     <section class="comments"><p>What a lovely recipe, I will try it on Sunday with my children.</p><p>{MORE}</p></section><form><p>Leave a reply. Your address is not shown.</p></form>
     <aside><p>{TALK}</p><p>{MORE}</p></aside><footer><p>{LAST}</p><p>{TALK}</p></footer></body></html>""",
+    # Articles that no element of their own holds, and names that say nothing.
+    f"""<html><body data-main><div data-other><a href="/">Start</a> <a href="/all">All texts</a></div><h1>The old bridge</h1><p>{TALK}</p><p>{MORE}</p><p>{LAST}</p><p>{MORE}</p><p>{TALK}</p>
+    <div data-other>&copy; The town archive. Copying is allowed.</div></body></html>""",
+    f"""<html><body data-main><nav data-other><ul><li><a href="/">Start</a></li><li><a href="/all">All</a></li></ul></nav><h1>Repairs</h1><p>{MORE}</p><p>{TALK}</p><p>{LAST}</p><h2>Costs</h2><p>{TALK}</p>
+    <footer data-other><p>All rights reserved.</p></footer></body></html>""",
+    f"""<html><body><div class="k3x"><div class="zq-81"><a href="/">Start</a> <a href="/new">New</a></div><div class="w0v" data-main><div class="xk-2"><h1>Cracks</h1><p>{TALK}</p><p>{MORE}</p><p>{LAST}</p></div></div>
+    <div class="vv9"><div>Terms and conditions apply.</div></div></div></body></html>""",
+    f"""<html><body><div><a href="/">Start</a> | <a href="/old">Older</a></div><div data-main><h1>Dear diary</h1>{TALK}<br><br>{MORE}<br><br>{LAST}<br>{TALK}</div><div>Powered by a small machine.</div></body></html>""",
+    f"""<html><body data-main><h1>Report</h1>{MORE}<br><br>{TALK} {MORE}<br>{LAST}<div data-other><a href="/">Back</a></div><footer data-other><p>Copyright of the council.</p></footer></body></html>""",
+    f"""<p data-main>{TALK}</p><p data-main>{MORE}</p><p data-main>{LAST}</p><div><a href="/">Back</a></div>""",
 ]

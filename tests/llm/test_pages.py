@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import pytest
 
@@ -75,6 +76,31 @@ def test_an_article_after_elements_without_an_end_tag():
         assert html_text.main_text(f"<!DOCTYPE html><html>{before}{article}", model) == text, before
 
 
+def test_articles_without_a_container_of_their_own():
+    # Made-up pages in plain layouts.
+    first = "The harbour was rebuilt after the war, and for thirty years it served the fishing fleet of the whole coast."
+    second = "Since then most boats have gone, and the sheds stand empty except for a small museum of nets and lamps."
+    third, paragraphs = "It opens on Sundays.", "<h1>The harbour</h1><p>{}</p><p>{}</p><p>{}</p>"
+    article, links = paragraphs.format(first, second, third), '<a href="/">Home</a> <a href="/n">News</a> <a href="/c">Contact</a>'
+    parts, model = f"The harbour\n\n{first}\n\n{second}\n\n{third}", html_text.train()
+    for page in (
+        f"<body><div>{links}</div>{article}<div>Copyright 2020 by the harbour office. All rights reserved.</div></body>",
+        f"<body><nav>{links}</nav>{article}<footer><p>Copyright</p></footer></body>",
+        f'<body><div class="css-1x7ab"><div class="sc-k9f2">{links}</div><div class="jsx-88"><div class="q1z">{article}</div></div><div class="b7">Copyright</div></div></body>',
+    ):
+        assert html_text.main_text(page, model) == parts, page
+    lines = f"<h1>The harbour</h1>{first}<br><br>{second}<br>{third}"
+    for page in (f"<body><nav>{links}</nav><div>{lines}</div><footer><p>Copyright</p></footer></body>", f"<body>{lines}<footer><p>Copyright</p></footer></body>"):
+        assert html_text.main_text(page, model) == f"The harbour\n\n{first} {second} {third}", page
+
+
+def test_broken_markup_takes_time_in_proportion():
+    model, start = html_text.train(), time.process_time()
+    html_text.main_text("<p>A text.</p><" + "a" * 1_000_000, model)
+    html_text.main_text("<div>" * 20_000 + "</span></p>" * 20_000, model)
+    assert time.process_time() - start < 5
+
+
 def test_url_rules(spark):
     rules = {"org/": "allow", "example.org/es/": "block"}
     urls = {
