@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
@@ -19,13 +20,17 @@ WORD = re.compile(r"[^\W_]+")
 SIGNS = re.compile(r"([\W_]+)")
 #: Words on either side of a term that its context score looks at.
 WINDOW = 8
-OPENING, CLOSING = "\"'“„«‘‹(", "\"'”“»’›)"
+OPENING, CLOSING = "\"'“„«‘‹", "\"'”“»’›"
 #: Words that report what others said, or speak about a word as a word.
 REPORTING = set("said says say wrote writes called calls quoted quote term word slur insult dijo llamó palabra dit mot sagte nannte wort".split())
 #: Words that address someone.
 ADDRESS = set("you your youre u tú eres usted tu vous toi du ihr sie bist".split())
 #: Shortest term whose misspellings count.
 FUZZY_LENGTH = 5
+#: Letters of the stems that may become terms. A stem, written with an asterisk, stands for all longer words that
+#: begin with it: languages with many endings have too few documents for each word by itself. One word may
+#: begin so by chance, so a stem counts in texts with two different ones.
+STEMS = (5, 6, 7)
 
 
 class LexiconAutomaton:
@@ -37,16 +42,18 @@ class LexiconAutomaton:
 
     def __init__(self, terms: Iterable[str], fuzzy: Iterable[str], edits: int = 1) -> None:
         self.edits, self.fuzzy = edits, set(fuzzy)
-        self.children, self.term = [{}], [None]
-        for term in terms:
+        self.children, self.term, self.stems = [{}], [None], set()
+        for term in sorted(terms, key=lambda t: not t.endswith("*")):
             node = 0
-            for letter in term:
+            for letter in term.removesuffix("*"):
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.term.append(None)
                 node = self.children[node][letter]
             self.term[node] = term
+            if term.endswith("*"):
+                self.stems.add(node)
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
@@ -76,6 +83,8 @@ class LexiconAutomaton:
         for node, edits in self.members[state]:
             if letter in self.children[node]:
                 reached.add((self.children[node][letter], edits))
+            if node in self.stems and not edits:
+                reached.add((node, edits))
             if edits < self.edits:
                 reached.add((node, edits + 1))
                 reached.update((child, edits + 1) for child in self.children[node].values())
@@ -147,7 +156,10 @@ class Model(NamedTuple):
 def _hits(text: str | None, matches: Matches) -> list[tuple[int, bool, str]]:
     """(edits, quoted, string) of each term in a text."""
     strings = (text or "").lower().split()
-    return [(m[1], quoted(strings, i), strings[i]) for i, m in enumerate(map(matches.__getitem__, strings)) if m]
+    found = [(i, *m) for i, m in enumerate(map(matches.__getitem__, strings)) if m]
+    words = {(term, WORD.search(strings[i])[0]) for i, term, _ in found if term.endswith("*")}
+    several = Counter(term for term, _ in words)
+    return [(edits, quoted(strings, i), strings[i]) for i, term, edits in found if several.get(term, 2) > 1]
 
 
 def _words() -> object:
@@ -156,6 +168,12 @@ def _words() -> object:
         for text in texts:
             all_ = WORD.findall((text or "").lower())
             first = {w: a + " " + b for a, w, b in zip(["", *all_], all_, [*all_[1:], ""])}
+            stems, twice = {}, {}
+            for word in first:
+                for n in STEMS:
+                    if len(word) > n and stems.setdefault(word[:n], word) != word:
+                        twice[word[:n] + "*"] = first[word]
+            first |= twice
             words.append(list(first))
             contexts.append([xxhash.xxh32_intdigest(c) for c in first.values()])
         return [words, contexts]
@@ -163,26 +181,45 @@ def _words() -> object:
     return run
 
 
+def _long_terms(terms: list[str]) -> list[str]:
+    """The terms whose misspellings may count."""
+    return [t for t in terms if len(t) >= FUZZY_LENGTH and not t.endswith("*")]
+
+
 def _found(terms: list[str]) -> object:
-    matches = Matches(LexiconAutomaton(terms, [t for t in terms if len(t) >= FUZZY_LENGTH]))
+    matches = Matches(LexiconAutomaton(terms, _long_terms(terms)))
 
     def run(texts: list) -> list[list]:
         hits = [_hits(x, matches) for x in texts]
-        return [[sum(not h[0] for h in x) for x in hits], [sorted({h[2] for h in x if h[0]}) for x in hits]]
+        exact, quoted_ = ([sum(not h[0] and h[1] == mention for h in x) for x in hits] for mention in (False, True))
+        return [exact, quoted_, [sorted({h[2] for h in x if h[0]}) for x in hits]]
 
     return run
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, usable: Column, staging: Staging, rows: int = 12_000, max_terms: int = 2000, least_gain: float = 24.0
-) -> Model:
+def _lexicon(strong: list[tuple[str, float]]) -> list[str]:
+    """The terms among words and stems, strongest first: a stem, or the words in it if one of them is stronger."""
+    terms, stems, begun = [], set(), set()
+    for term, _ in sorted(strong, key=lambda x: (-x[1], x[0].endswith("*"), x[0])):
+        word = term.removesuffix("*")
+        beginnings = {word[:n] for n in STEMS if len(word) >= n}
+        if not beginnings & stems and not (term.endswith("*") and word in begun):
+            terms.append(term)
+            begun |= beginnings
+            if term.endswith("*"):
+                stems.add(word)
+    return terms
+
+
+def train(docs: DataFrame, labels: DataFrame, usable: Column, staging: Staging, rows: int = 12_000, least_gain: float = 24.0) -> Model:
     """Learn the lexicon from at most `rows` labelled documents for which `usable` holds.
 
-    A word becomes a term if toxic documents use it far more than others, by a log-likelihood ratio
-    of at least `least_gain`, which chance does not reach among a vocabulary. A toxic document
+    A word or stem becomes a term if toxic documents use it far more than others, by a log-likelihood
+    ratio of at least `least_gain`, which chance does not reach among a vocabulary. A toxic document
     counts only with neighbours of the word that no other has, so that copies of one text do not
-    make terms of its words. At most `max_terms` are kept, the strongest first. Misspellings of a
-    term count unless clean documents have words that close to it.
+    make terms of its words. Misspellings of a term count unless clean documents have words that
+    close to it. How much a misspelt or a quoted term tells is learned from the documents that have
+    no other; where there are few, it stays near 0.6 and 0.2 of what a plain one tells.
     """
     sample = staging.write(labelled_texts(docs, labels, "toxic", usable, rows), "labelled")
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -198,16 +235,23 @@ def train(
     both, share = F.col("bad") + F.col("good"), toxic / (toxic + clean)
     gain = 2 * (F.col("bad") * F.log(F.col("bad") / both / share) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / both / (1 - share))).otherwise(0))
     strong = used.where((F.col("bad") > 9 * F.col("good")) & (F.length("word") > 2)).withColumn("gain", gain)
-    terms = [r["word"] for r in strong.where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "word").limit(max_terms).collect()]
-    seen = map_texts(sample, ["label"], "text", "exact long, near array<string>", partial(_found, terms)).toPandas()
+    # Each takes several toxic documents of the sample, so `rows` bounds their number.
+    terms = _lexicon([(r["word"], r["gain"]) for r in strong.where(F.col("gain") >= least_gain).collect()])
+    seen = map_texts(sample, ["label"], "text", "exact long, quoted long, near array<string>", partial(_found, terms)).toPandas()
     bad = seen["label"] == 1
     close = {w for row in seen["near"][~bad] for s in row for w in spellings(s)}
-    drawn = LexiconAutomaton(terms, [t for t in terms if len(t) >= FUZZY_LENGTH])
+    drawn = LexiconAutomaton(terms, _long_terms(terms))
     plain = {m[0] for m in map(drawn.match, close) if m and m[1]}
-    hit = seen["exact"] > 0
-    base = float((bad & ~hit).sum() + 0.1) / float((~hit).sum() + 1)
+    fuzzy = [t for t in _long_terms(terms) if t not in plain]
+    matches = Matches(LexiconAutomaton(terms, fuzzy))
+    hit, mentioned = seen["exact"] > 0, seen["quoted"] > 0
+    misspelt = seen["near"].map(lambda row: any(matches[s] for s in row)) & ~hit & ~mentioned
+    mentioned &= ~hit
+    other = ~hit & ~mentioned & ~misspelt
+    base = float((bad & other).sum() + 0.1) / float(other.sum() + 1)
     term = float((bad & hit).sum() + 1) / float(hit.sum() + 1.5)
-    return Model(terms, [t for t in terms if len(t) >= FUZZY_LENGTH and t not in plain], base, term, 0.6 * term, 0.2 * term)
+    rate = lambda group, usual: float((bad & group).sum() + 5 * usual) / float(group.sum() + 5)
+    return Model(terms, fuzzy, base, term, rate(misspelt, 0.6 * term), rate(mentioned, 0.2 * term))
 
 
 def _scores(model: Model) -> object:
