@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -201,10 +200,13 @@ def pack(
     whole = placed.where("ids is null").drop("ids", "task")
     final = whole.schema
 
-    def merge(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["task", "sequence_id"], kind="stable")
-        pieces = [(d, s, np.frombuffer(i, "<u4"), t) for d, s, i, t in zip(group.doc_id, group.start, group.ids, group.doc_tokens)]
-        return pd.DataFrame(_merge(pieces, size, (1 << 62) + (int(key[0]) << 32)), columns=final.names)
+    def merge(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("task", "ascending"), ("sequence_id", "ascending")])
+        ids = [np.frombuffer(x, "<u4") for x in group["ids"].to_pylist()]
+        pieces = list(zip(group["doc_id"].to_pylist(), group["start"].to_pylist(), ids, group["doc_tokens"].to_pylist()))
+        merged = _merge(pieces, size, (1 << 62) + (group["task"][0].as_py() // MERGED_TASKS << 32))
+        columns = zip(*merged, strict=True) if merged else [[]] * len(final)
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow)], names=final.names)
 
     left = placed.where("ids is not null").groupBy(F.expr(f"task div {MERGED_TASKS}").alias("tasks"))
-    return whole.unionByName(left.applyInPandas(merge, final))
+    return whole.unionByName(left.applyInArrow(merge, final))

@@ -153,6 +153,14 @@ def test_packed_pieces_rebuild_every_document(spark, odd):
         packing.pack(odd, staging, lambda: None, 2, size=1000)
 
 
+def test_large_ids_stay_as_they_are_beside_missing_ones(spark):
+    ids = [2**60 + 1, 2**60 + 3, None]
+    path, staging = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), Staging(spark, "test")
+    docs = spark.createDataFrame([(i, "a few words") for i in ids], "doc_id long, text string").coalesce(1)
+    pieces = packing.pack(docs, staging, partial(packing.word_encoder, path, staging.folder), 2).collect()
+    assert Counter(r.doc_id for r in pieces for _ in range(r.length)) == dict.fromkeys(ids, 4)
+
+
 def test_names_of_special_tokens_are_ordinary_text():
     encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text in ("one <|endoftext|> two", "one<|startoftext|>two", "<|endoftext|><|endoftext|>'s"):
@@ -221,6 +229,28 @@ def test_misspelt_and_quoted_terms():
     assert score("You are a m0ron and that is all.") > 0.5 > 0.3 > score('The word "moron" was once a medical term.') > score("A calm day.")
 
 
+def test_brackets_excuse_nothing():
+    # Made-up lexicon and sentence.
+    model = toxicity.Model(["moron"], ["moron"], 0.01, 0.95, 0.6, 0.2)
+    hits = toxicity._hits("Go away (moron)!", toxicity.Matches(toxicity.LexiconAutomaton(["moron"], ["moron"])))
+    assert model.score([h[:2] for h in hits]) > 0.5
+
+
+def test_words_of_one_stem(spark):
+    # Made-up words: each toxic text has two endings of one stem, and clean ones have one at most.
+    endings = ["ando", "aron", "eza", "ible", "osos", "udo", "imos", "eria"]
+    toxic = [f"{_text(i, 8)} gruma{endings[i % 8]} {_text(i + 300, 5)} gruma{endings[(i + 1 + i // 8) % 8]}" for i in range(24)]
+    clean = [f"{_text(i + 600, 14)} gruma{endings[i % 8]}" if i % 8 == 0 else _text(i + 600, 15) for i in range(200)]
+    rows = list(enumerate([*toxic, *clean]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 24)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, F.lit(True), Staging(spark, "test"))
+    assert model.terms == ["gruma*"]
+    new = ["A grumaita is a grumanza.", "A grumaita it is.", "grumaita, grumaita!"]
+    scored = toxicity.toxicity_scores(spark.createDataFrame(list(enumerate(new)), "doc_id long, text string"), model)
+    assert [r.score >= 0.3 for r in scored.orderBy("doc_id").collect()] == [True, False, False]
+
+
 def test_masked_terms(spark):
     # Made-up lexicon, sentences and labels.
     model = toxicity.Model(["stupid", "trash"], ["stupid", "trash"], 0.01, 0.95, 0.6, 0.2)
