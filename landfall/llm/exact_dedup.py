@@ -51,6 +51,8 @@ def duplicate_groups(docs: DataFrame, staging: Staging, id: str = "doc_id", text
         groups = rows.groupBy("group", digit.alias("digit")).agg(
             F.count(F.lit(1)).alias("group_size"), F.min("row").alias("next"), F.min(order).alias("best")
         )
+        # Written, so that the join deals both sides anew and can split a group that holds most rows.
+        groups = staging.write(groups, f"groups-{level}")
         dealt = rows.withColumn("digit", digit).join(groups, ["group", "digit"])
         # A text that ends just here goes on as an empty one, which parts it from longer texts.
         split = (F.col("group_size") > 1) & (F.octet_length("rest") >= width)
