@@ -71,5 +71,6 @@ def near_duplicate_groups(docs: DataFrame, staging: Staging, id: str = "doc_id",
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("smallest"))
     groups = staging.write(linked.join(smallest, "root").select("fp", "root", "smallest"), "groups")
     found = F.coalesce("root", "fp").alias("group"), F.coalesce("smallest", "first_id").alias("component_id")
-    firsts = distinct.join(groups, "fp", "left").select("fp", *found)
+    # Written, so that the last join can split the rows of a very common fingerprint.
+    firsts = staging.write(distinct.join(groups, "fp", "left").select("fp", *found), "firsts")
     return each.join(firsts, "fp").select("doc_id", "fp", "text_key", "group", "component_id")
