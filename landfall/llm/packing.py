@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.llm.staging import Staging
-from landfall.llm.texts import kept_by_worker
+from landfall.llm.texts import ids_by_string, kept_by_worker
 
 #: Tasks whose leftovers are merged together: at most this many times `windows` windows in one group.
 MERGED_TASKS = 64
@@ -68,7 +68,7 @@ class WordEncoder:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.dtype("<u4"))
 
     def _learn(self, strings: list[str]) -> None:
-        parts = [self.WORDS.findall(x) for x in strings]
+        parts = [[x] if x.isalpha() else self.WORDS.findall(x) for x in strings]
         words, ids_of = list({w for part in parts for w in part}), {}
         for at in range(0, len(words), self.CALL):
             some = words[at : at + self.CALL]
@@ -80,18 +80,17 @@ class WordEncoder:
         for string, part in zip(strings, parts):
             self.known[string] = b"".join([ids_of[w] for w in part])
 
+    def _string_ids(self, strings: list[str]) -> list[bytes]:
+        if len(self.known) + len(strings) > self.KEPT:  # what is frequent is among the strings of any texts
+            self.known = {string: self.known[string] for string in strings if string in self.known}
+        self._learn([string for string in strings if string not in self.known])
+        return list(map(self.known.__getitem__, strings))
+
     def __call__(self, texts: list) -> list[np.ndarray]:
-        plain = [text.lower().split() if text and self.PLAIN.fullmatch(text) else None for text in texts]
-        seen = set().union(*filter(None, plain))
-        if new := seen.difference(self.known):
-            if len(self.known) + len(new) > self.KEPT:
-                self.known, new = {}, seen
-            self._learn(list(new))
-        known = self.known.__getitem__
-        return [
-            np.frombuffer(b"".join(map(known, strings)), np.dtype("<u4")) if strings is not None else self._whole(text or "")
-            for text, strings in zip(texts, plain)
-        ]
+        plain = [i for i, text in enumerate(texts) if text and self.PLAIN.fullmatch(text)]
+        by_string = ids_by_string([texts[i].lower() for i in plain], self._string_ids, "<u4") if plain else []
+        found = dict(zip(plain, by_string, strict=True))
+        return [found[i] if i in found else self._whole(text or "") for i, text in enumerate(texts)]
 
 
 def word_encoder(path: str, run: str) -> WordEncoder:

@@ -6,7 +6,9 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +33,24 @@ def free_name(columns: Sequence[str], name: str) -> str:
     return name
 
 
+def ids_by_string(texts: list[str], ids_of: Callable[[list[str]], list[bytes]], type: str) -> list[np.ndarray]:
+    """The ids of each text: those of its strings between ASCII white space, one after another.
+
+    `ids_of` gets each different string once (the empty one may be among them) and returns its ids as
+    bytes; they are then put in all places of the string at once.
+    """
+    strings = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    codes = strings.flatten().dictionary_encode()
+    ids = ids_of(codes.dictionary.to_pylist())
+    flat, codes = np.frombuffer(b"".join(ids), type), codes.indices.to_numpy()
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // flat.itemsize
+    counts = sizes[codes]
+    ends = np.append(0, np.cumsum(counts))
+    from_place = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts)
+    placed = flat[from_place + np.arange(len(from_place))]
+    return np.split(placed, ends[strings.offsets.to_numpy()[1:-1]])
+
+
 TextFunction = Callable[[list], Sequence[Sequence]]
 
 

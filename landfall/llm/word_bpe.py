@@ -17,13 +17,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.llm.texts import kept_by_worker, map_texts
+from landfall.llm.texts import ids_by_string, kept_by_worker, map_texts
 
 #: What is encoded separately in a string without white space. Characters that Unicode gained after the
 #: tokenizer's own library was built may be cut otherwise than there.
@@ -166,25 +165,18 @@ class WordTokenizer:
         self.known.update(zip(words, map(ids.__getitem__, words)))
         self.known.update((string, b"".join([ids[word] for word in own])) for string, own in zip(others, parts))
 
-    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
-        strings = pc.ascii_split_whitespace(pa.array(map(_normal, texts), pa.large_string()))
-        codes = strings.flatten().dictionary_encode()
-        seen = codes.dictionary.to_pylist()
-        if len(self.known) + len(seen) > self.KEPT:  # what is frequent is among the strings of any texts
-            self.known = {string: self.known[string] for string in seen if string in self.known}
-        self._learn([string for string in seen if string not in self.known])
-        ids = list(map(self.known.__getitem__, seen))
-        for string in seen:
+    def _string_ids(self, strings: list[str]) -> list[bytes]:
+        if len(self.known) + len(strings) > self.KEPT:  # what is frequent is among the strings of any texts
+            self.known = {string: self.known[string] for string in strings if string in self.known}
+        self._learn([string for string in strings if string not in self.known])
+        ids = list(map(self.known.__getitem__, strings))
+        for string in strings:
             if len(string) > self.LONGEST:
                 del self.known[string]
-        # Put the ids of each string at its places.
-        sizes, flat = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, np.frombuffer(b"".join(ids), "<i4")
-        codes = codes.indices.to_numpy()
-        counts = sizes[codes]
-        ends = np.append(0, np.cumsum(counts))
-        from_place = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], counts)
-        placed = flat[from_place + np.arange(len(from_place))]
-        return np.split(placed, ends[strings.offsets.to_numpy()[1:-1]])
+        return ids
+
+    def _encode_some(self, texts: list[str]) -> list[np.ndarray]:
+        return ids_by_string(list(map(_normal, texts)), self._string_ids, "<i4")
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
