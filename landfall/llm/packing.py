@@ -27,7 +27,7 @@ from landfall.llm.texts import ids_by_string, kept_by_worker
 #: Tasks whose leftovers are merged together: at most this many times `windows` windows in one group.
 MERGED_TASKS = 64
 #: Texts encoded together.
-TOGETHER = 1024
+TOGETHER = 4096
 PIECE = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 Encoder = Callable[[list], list]
@@ -72,7 +72,7 @@ class WordEncoder:
         words, ids_of = list({w for part in parts for w in part}), {}
         for at in range(0, len(words), self.CALL):
             some = words[at : at + self.CALL]
-            ids = np.array(self.words.encode(" ".join(some), add_special_tokens=False).ids, np.dtype("<u4"))
+            ids = np.array(self.words.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.dtype("<u4"))
             raw, start = ids.tobytes(), 0
             for word, stop in zip(some, (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), strict=True):
                 ids_of[word] = raw[start:stop]
