@@ -21,7 +21,8 @@ def kept_by_worker(run: str, make: Callable[[], object]) -> object:
     """
     store = sys.modules.setdefault("landfall_worker_store", ModuleType("landfall_worker_store")).__dict__
     if store.get("run") != run:
-        store.update(run=run, kept=make())
+        store.clear()  # before the new object is made, so that there are never two
+        store.update(kept=make(), run=run)
     return store["kept"]
 
 
@@ -51,14 +52,22 @@ def ids_by_string(texts: list[str], ids_of: Callable[[list[str]], list[bytes]],
     return np.split(placed, ends[strings.offsets.to_numpy()[1:-1]])
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int | None) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into pieces of at most `rows` rows if that is given."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows or max(batch.num_rows, 1)):
+            yield batch.slice(start, rows)
+
+
 TextFunction = Callable[[list], Sequence[Sequence]]
 
 
-def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str, make: Callable[[], TextFunction]) -> DataFrame:
+def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str, make: Callable[[], TextFunction], rows: int | None = None) -> DataFrame:
     """The columns `keep` of `df` and the columns `outputs` (a DDL string) computed from `text`.
 
     `make` runs once in each task and returns a function from a batch of texts (NULL as None) to
-    one sequence of values per output column. Other columns of `df` are not read.
+    one sequence of values per output column. Other columns of `df` are not read. `rows` bounds the texts
+    that are in work at once, where what is computed from them takes much memory.
     """
     kept = df.select(*keep)
     schema = StructType([*kept.schema.fields, *StructType.fromDDL(outputs).fields])
@@ -68,7 +77,7 @@ def map_texts(df: DataFrame, keep: Sequence[str], text: str, outputs: str, make:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in batches:
+        for batch in slices(batches, rows):
             found = function(batch.column(at).to_pylist())
             columns = [batch.column(i).cast(arrow.field(i).type) for i in range(n)]
             columns += [pa.array(values, arrow.field(n + i).type) for i, values in enumerate(found)]

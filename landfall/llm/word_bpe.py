@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.llm.texts import ids_by_string, kept_by_worker, map_texts
+from landfall.llm.texts import ids_by_string, kept_by_worker, map_texts, slices
 
 #: What is encoded separately in a string without white space. Characters that Unicode gained after the
 #: tokenizer's own library was built may be cut otherwise than there.
@@ -32,6 +32,8 @@ SPACES = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]
 WORD_END = "</w>"
 #: Rank of two parts that do not merge.
 NEVER = sys.maxsize
+#: Rows whose texts and ids are in a task's memory at once.
+ROWS = 2_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -214,7 +216,7 @@ def encode_texts(docs: DataFrame, path: str, id: str = "doc_id", text: str = "te
         encode = tokenizer().encode
         return lambda texts: [encode([x or "" for x in texts])]
 
-    return map_texts(docs, [id], text, "ids array<int>", make)
+    return map_texts(docs, [id], text, "ids array<int>", make, ROWS)
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -228,7 +230,7 @@ def decode_ids(encoded: DataFrame, path: str, ids: str = "ids", text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = tokenizer().decode
-        for batch in batches:
+        for batch in slices(batches, ROWS):
             lists = batch.column(len(kept))
             values, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
             texts = [decode(part.tolist()) for part in np.split(values, ends[:-1])] if len(ends) else []

@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from landfall.llm import word_bpe
+from landfall.llm.texts import kept_by_worker
 
 LETTERS = ["ab", "aA b'", "the anre\n", " \t\n\x1c\x85", "é世界ñ a'", "0123٣²½ x_", "'s't'lld veM", "👍🏽  a.", "ΣσςΑ İI ", "éä́"]
 
@@ -58,3 +59,18 @@ def test_tables_with_odd_rows(spark, path, public):
     assert decoded.columns == ["doc_id", "text"]
     assert sorted((str(r.doc_id), r.text) for r in decoded.collect()) == sorted((i, public.decode(ids)) for i, ids in want)
     assert word_bpe.decode_ids(word_bpe.encode_texts(docs.limit(0), path), path).count() == 0
+
+
+def test_a_worker_never_keeps_two_tokenizers():
+    class Kept:
+        alive = 0
+
+        def __init__(self):
+            assert Kept.alive == 0
+            Kept.alive += 1
+
+        def __del__(self):
+            Kept.alive -= 1
+
+    for run in ("one", "one", "two"):
+        assert isinstance(kept_by_worker(run, Kept), Kept)
