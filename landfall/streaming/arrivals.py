@@ -1,9 +1,9 @@
 """Structured Streaming jobs over delivered arrival files.
 
-Delivered files land in one folder; the file source picks them up in modification-time
-order, one file per micro-batch, so batches follow delivery order. Every query keeps its
-progress in a checkpoint folder, so a stop and restart neither loses nor repeats a file:
-the file source remembers the files it committed, and the sinks are idempotent per batch.
+Delivered files land in one folder, each as one file or in several parts. Every query keeps its
+progress in a checkpoint folder, so a stop and restart neither loses nor repeats a file: the file
+source remembers the files it committed, and the sinks are idempotent per batch. A batch may hold
+many delivered files; where their order matters, it comes from the delivery log, not from the batch.
 Files missing from the delivery log are dropped by a stream-static join with the log.
 """
 
@@ -12,43 +12,79 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import cast_int, mmddyyyy_date
-from landfall.operators.arrivals import AIR, file_deliveries, immigration
+from landfall.operators.arrivals import AIR, file_deliveries, immigration, latest_row_per_record
 from landfall.operators.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from landfall.plans.ledger import note_files, read_ledger
 from landfall.plans.storage import path_exists, read_stored, remove_own_folder, table_exists, table_location, write_months
 from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS, RAW_ARRIVAL_SCHEMA
 
 # A row is late when it is more than this many days behind the latest arrival date seen in
-# earlier files. The watermark delay sits half a day above it: event times are whole days,
-# so rows exactly `LATENESS_DAYS` behind still count whichever way the bound is compared.
+# earlier files.
 LATENESS_DAYS = 30
 SINGLE_WATERMARK_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+DAY_MICROS = 86_400_000_000
 
 
-def delivered_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw records of files as they land, under the declared schema, oldest file first."""
-    return (
-        spark.readStream.schema(RAW_ARRIVAL_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(landing)
-    )
+def delivered_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw records of files as they land, under the declared schema, oldest file first.
+
+    A batch reads up to `files_per_batch` landed files, or all that are there.
+    """
+    reader = spark.readStream.schema(RAW_ARRIVAL_SCHEMA).option("latestFirst", False)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _logged(stream: DataFrame, files: DataFrame) -> DataFrame:
-    """Stream rows of logged files, with the file month; the log is a static side."""
-    log = file_deliveries(files).select("source_file", F.col("file_month").alias("load_month"))
+    """Stream rows of logged files, with the file month and first delivery; the log is a static side."""
+    log = file_deliveries(files).select("source_file", F.col("file_month").alias("load_month"), "first_delivered_at")
     if row_count_at_most(log, DEFAULT_BROADCAST_ROWS):
         log = F.broadcast(log)
     return stream.join(log, ["source_file"], "inner")
 
 
-def _run(query) -> None:
+def _run(rows: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> None:
+    """Pass the landed files that are not yet processed to `store`, batch by batch."""
+    query = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _state_before(spark: SparkSession, folder: str, schema: str, batch_id: int) -> tuple[DataFrame, str]:
+    """The state that the last batch before `batch_id` left in `folder`, and the place for this batch's own.
+
+    Two places are used in turn, so a batch that runs again after a stop starts from the same state.
+    """
+    places = [os.path.join(folder, f"open-{i}") for i in (0, 1)]
+    schema = f"{schema}, batch_id bigint"
+    earlier = [(-1, 1, spark.createDataFrame([], schema))]
+    for i, place in enumerate(places):
+        if path_exists(spark, place):
+            rows = spark.read.schema(schema).parquet(place)
+            last = rows.agg(F.max("batch_id")).first()[0]
+            if last is not None and last < batch_id:
+                earlier.append((last, i, rows))
+    _, i, state = max(earlier, key=lambda x: x[0])
+    return state.where(F.col(state.columns[0]).isNotNull()).drop("batch_id"), places[1 - i]
+
+
+def _write_state(state: DataFrame, place: str, batch_id: int) -> None:
+    """Keep the state after a batch; its first column is never NULL but in a row that marks the batch."""
+    mark = state.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast(state.schema[0].dataType).alias(state.columns[0]))
+    marked = state.unionByName(mark, allowMissingColumns=True).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    marked.write.mode("overwrite").parquet(place)
+
+
+def _wait(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -87,7 +123,7 @@ def _store_landed(batch: DataFrame, warehouse: str) -> None:
 
 
 def stream_immigration_ingest(
-    spark: SparkSession, landing: str, files: DataFrame, warehouse: str, checkpoint: str, files_per_batch: int = 16
+    spark: SparkSession, landing: str, files: DataFrame, warehouse: str, checkpoint: str, files_per_batch: int = 32
 ) -> DataFrame:
     """Append each delivered file's rows to the immigration table; returns the table.
 
@@ -96,13 +132,7 @@ def stream_immigration_ingest(
     loads may write the table between two runs. Runs until the landed files are processed.
     """
     landed = delivered_stream(spark, landing, files_per_batch).withColumn("landed_part", F.col("_metadata.file_path"))
-    query = (
-        _logged(landed, files).writeStream.foreachBatch(lambda batch, _: _store_landed(batch, warehouse))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    _run(_logged(landed, files), checkpoint, lambda batch, _: _store_landed(batch, warehouse))
     return read_stored(spark, warehouse, "immigration").select(*IMMIGRATION_COLUMNS, "source_file", "load_month")
 
 
@@ -117,7 +147,7 @@ def stream_port_day_counts(
     updated counts are written to their own folder of an updates log (a replayed batch
     rewrites its folder), and the result takes each key's count from its latest batch.
     """
-    imm = immigration(_logged(delivered_stream(spark, landing), files)).where(F.col("arrival_date").isNotNull())
+    imm = immigration(_logged(delivered_stream(spark, landing, 1), files)).where(F.col("arrival_date").isNotNull())
     counts = (
         imm.withColumn("event_time", F.col("arrival_date").cast("timestamp"))
         .withWatermark("event_time", f"{lateness_days} days 12 hours")
@@ -148,7 +178,7 @@ def stream_port_day_counts(
             spark.conf.unset(SINGLE_WATERMARK_CONF)
         else:
             spark.conf.set(SINGLE_WATERMARK_CONF, previous)
-    _run(query)
+    _wait(query)
     return latest_counts(spark, updates_path)
 
 
@@ -214,12 +244,12 @@ def stream_expired_stays(spark: SparkSession, landing: str, files: DataFrame, fo
 
     log = file_deliveries(files).select("source_file", "first_delivered_at")
     query = (
-        delivered_stream(spark, landing).join(log, "source_file").writeStream.foreachBatch(report)
+        delivered_stream(spark, landing, 1).join(log, "source_file").writeStream.foreachBatch(report)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    _run(query)
+    _wait(query)
     return spark.read.schema(report_schema).parquet(reports).drop("batch_id")
 
 
@@ -228,19 +258,19 @@ def stream_dedupe_arrivals(
 ) -> DataFrame:
     """Keep the first delivered row of each record number; later copies are dropped.
 
-    The de-duplication state holds every record number seen and lives in the checkpoint, so
-    it survives restarts.
+    The table itself tells which record numbers were seen, so they survive restarts. Each batch writes
+    its new records to a folder of its own, which a batch that runs again after a stop replaces.
     """
-    logged = _logged(delivered_stream(spark, landing), files).select(*RAW_ARRIVAL_COLUMNS)
-    query = (
-        logged.dropDuplicates(["cicid"])
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(table_path)
-    )
-    _run(query)
-    return spark.read.parquet(table_path).select(*RAW_ARRIVAL_COLUMNS)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        first = latest_row_per_record(batch, [F.col("first_delivered_at"), F.col("source_file")]).select(*RAW_ARRIVAL_COLUMNS)
+        if batch_id and path_exists(spark, table_path):
+            table = spark.read.schema("cicid double, batch_id bigint").parquet(table_path)
+            seen = table.where(F.col("batch_id") < batch_id).select(F.col("cicid").alias("seen"))
+            first = first.join(seen, F.col("cicid").eqNullSafe(F.col("seen")), "left_anti")
+        first.write.mode("overwrite").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+
+    _run(_logged(delivered_stream(spark, landing), files), checkpoint, store)
+    return spark.read.schema(RAW_ARRIVAL_SCHEMA).parquet(table_path).select(*RAW_ARRIVAL_COLUMNS)
 
 
 def _sqls() -> dict[str, str]:
