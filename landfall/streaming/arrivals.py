@@ -28,7 +28,6 @@ from landfall.schemas import IMMIGRATION_COLUMNS, RAW_ARRIVAL_COLUMNS, RAW_ARRIV
 # A row is late when it is more than this many days behind the latest arrival date seen in
 # earlier files.
 LATENESS_DAYS = 30
-SINGLE_WATERMARK_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 DAY_MICROS = 86_400_000_000
 
 
@@ -136,49 +135,52 @@ def stream_immigration_ingest(
     return read_stored(spark, warehouse, "immigration").select(*IMMIGRATION_COLUMNS, "source_file", "load_month")
 
 
+DAY_COUNT = "arrival_date date, airport_code string, arrivals bigint"
+
+
 def stream_port_day_counts(
     spark: SparkSession, landing: str, files: DataFrame, updates_path: str, checkpoint: str,
     lateness_days: int = LATENESS_DAYS,
 ) -> DataFrame:
     """Streaming arrivals per port and arrival day, dropping rows far behind the data seen.
 
-    The event-time watermark bounds the aggregation state to the lateness window: once the
-    watermark passes a day, its counts are final and its state is dropped. Each batch's
-    updated counts are written to their own folder of an updates log (a replayed batch
-    rewrites its folder), and the result takes each key's count from its latest batch.
+    A row is late if its day is more than `lateness_days` before the latest one in files delivered
+    earlier. All parts of a delivered file land before a run that reads it. Rows are first counted by
+    file, port and day; the counts of days that can still change are kept as state beside the
+    checkpoint's own files, the latest day with them. Each batch's updated counts are written to their
+    own folder of an updates log (a replayed batch rewrites its folder), and the result takes each key's
+    count from its latest batch.
     """
-    imm = immigration(_logged(delivered_stream(spark, landing, 1), files)).where(F.col("arrival_date").isNotNull())
-    counts = (
-        imm.withColumn("event_time", F.col("arrival_date").cast("timestamp"))
-        .withWatermark("event_time", f"{lateness_days} days 12 hours")
-        .groupBy("airport_code", "event_time")
-        .agg(F.count(F.lit(1)).alias("arrivals"))
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            "airport_code", F.to_date("event_time").alias("arrival_date"), "arrivals"
-        ).write.mode("overwrite").parquet(os.path.join(updates_path, f"batch_id={batch_id}"))
-
-    # With several stateful operators allowed, Spark drops late rows against the previous
-    # batch's watermark; this query has one, so late rows are dropped against the current
-    # one, as the lateness rule states. The query keeps the setting it started with.
-    previous = spark.conf.get(SINGLE_WATERMARK_CONF, None)
-    spark.conf.set(SINGLE_WATERMARK_CONF, "false")
-    try:
-        query = (
-            counts.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        if previous is None:
-            spark.conf.unset(SINGLE_WATERMARK_CONF)
-        else:
-            spark.conf.set(SINGLE_WATERMARK_CONF, previous)
-    _wait(query)
+    rows = immigration(_logged(delivered_stream(spark, landing), files), keep=("source_file", "first_delivered_at"))
+    state_folder = os.path.join(checkpoint, "day_counts")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        keys = ["first_delivered_at", "source_file", "airport_code", "arrival_date"]
+        daily = batch.where(F.col("arrival_date").isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("arrivals")).persist()
+        state, place = _state_before(spark, state_folder, f"{DAY_COUNT}, latest date", batch_id)
+        latest = state.agg(F.max("latest")).first()[0]
+        # One row per delivered file.
+        seen = []
+        for r in daily.groupBy(*keys[:2]).agg(F.max("arrival_date").alias("latest")).orderBy(*keys[:2]).collect():
+            seen.append((r["source_file"], latest))
+            latest = max(filter(None, (latest, r["latest"])))
+        before = F.broadcast(spark.createDataFrame(seen, "source_file string, seen date"))
+        in_time = F.col("seen").isNull() | (F.col("arrival_date") >= F.date_sub("seen", lateness_days))
+        new = daily.join(before, "source_file").where(in_time).select("arrival_date", "airport_code", "arrivals")
+        added = new.withColumn("new", F.lit(True)).unionByName(state.drop("latest").where("arrivals > 0").withColumn("new", F.lit(False)))
+        counts = added.groupBy("arrival_date", "airport_code").agg(F.sum("arrivals").alias("arrivals"), F.max("new").alias("new")).persist()
+        updated = counts.where("new").select("airport_code", "arrival_date", "arrivals")
+        updated.write.mode("overwrite").parquet(os.path.join(updates_path, f"batch_id={batch_id}"))
+        if latest is not None:
+            # The latest day itself, also if no port has a count for it.
+            last = spark.createDataFrame([(latest, None, 0)], DAY_COUNT)
+            can_change = F.col("arrival_date") >= F.date_sub(F.lit(latest), lateness_days)
+            state = counts.drop("new").where(can_change).unionByName(last).withColumn("latest", F.lit(latest))
+        _write_state(state, place, batch_id)
+        counts.unpersist()
+        daily.unpersist()
+
+    _run(rows, checkpoint, count)
     return latest_counts(spark, updates_path)
 
 

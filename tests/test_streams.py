@@ -41,3 +41,9 @@ def test_first_delivered_rows_stay(spark, landed, scratch_dir):
     found = streams.stream_dedupe_arrivals(spark, *landed, table, checkpoint)
     assert sorted((r.cicid, r.source_file) for r in found.collect()) == [(1, "a"), (2, "a"), (3, "b"), (4, "b")]
     assert _batches(checkpoint) == 1  # all that has landed
+
+
+def test_rows_are_late_by_earlier_files_only(spark, landed, scratch_dir):
+    found = streams.stream_port_day_counts(spark, *landed, os.path.join(scratch_dir, "updates"), os.path.join(scratch_dir, "progress"))
+    days = {(r.airport_code, (r.arrival_date - _dt.date(1960, 1, 1)).days - DAY): r.arrivals for r in found.collect()}
+    assert days == {("NYC", 50): 2, ("NYC", 0): 1, ("LAX", 50): 1, ("NYC", 20): 1}
