@@ -9,7 +9,6 @@ Files missing from the delivery log are dropped by a stream-static join with the
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 import uuid
 from collections.abc import Callable
@@ -83,12 +82,6 @@ def _write_state(state: DataFrame, place: str, batch_id: int) -> None:
     marked.write.mode("overwrite").parquet(place)
 
 
-def _wait(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def _store_landed(batch: DataFrame, warehouse: str) -> None:
     """Store the landed parts of a batch in the folders of their delivered files.
 
@@ -194,64 +187,56 @@ STAY = "cicid bigint, airport_code string, visatype string, admitted_until date"
 
 
 def _open_stays(batch: DataFrame) -> DataFrame:
-    """The records of a file, each once, with `open`: an air arrival with a date to leave by and no departure."""
+    """The records of files, with `open`: an air arrival with a date to leave by and no departure."""
     until = mmddyyyy_date("dtaddto")
     is_open = (cast_int("i94mode") == AIR) & F.col("depdate").isNull() & until.isNotNull()
-    rows = batch.select(
+    return batch.select(
         F.col("cicid").cast("bigint").alias("cicid"), F.col("i94port").alias("airport_code"), "visatype",
-        until.alias("admitted_until"), F.coalesce(is_open, F.lit(False)).alias("open"),
+        until.alias("admitted_until"), F.coalesce(is_open, F.lit(False)).alias("open"), "source_file",
     )
-    return rows.dropDuplicates(["cicid"])
 
 
 def stream_expired_stays(spark: SparkSession, landing: str, files: DataFrame, folder: str, checkpoint: str) -> DataFrame:
     """Report each open stay once, when a file arrives after its admitted-until date; returns all reports.
 
-    Delivered files are read one at a time, each landed whole; a record takes the place of the earlier
-    one of its number. What is open and not yet due is kept as a table below `folder`, so a stay is
-    reported though no record of it comes again, and the table holds only stays that can still run
-    out. Batches write it to two folders in turn and their reports to one each, so a batch that runs
-    again after a stop starts from the same stays and replaces what it wrote.
+    A record takes the place of the earlier one of its number, in the order of delivery. All parts of a
+    delivered file land before a run that reads it. What is open and not yet due is kept as a table below
+    `folder`, so a stay is reported though no record of it comes again, and the table holds only stays that
+    can still run out. Each batch writes its reports to a folder of its own, so a batch that runs again
+    after a stop replaces what it wrote.
     """
     reports = os.path.join(folder, "reports")
     report_schema = f"{STAY}, reported_at timestamp, batch_id bigint"
 
-    def kept_before(batch_id: int) -> DataFrame:
-        tables = [os.path.join(folder, f"open-{i}") for i in (0, 1)]
-        schema = f"{STAY}, batch_id bigint"
-        slots = [spark.read.schema(schema).parquet(t) for t in tables if path_exists(spark, t)]
-        slots = [(slot.agg(F.max("batch_id")).first()[0], slot) for slot in slots]
-        earlier = [(b, slot) for b, slot in slots if b < batch_id]
-        stays = max(earlier, key=lambda x: x[0])[1] if earlier else spark.createDataFrame([], schema)
-        return stays.where("cicid is not null").drop("batch_id")
-
     def report(batch: DataFrame, batch_id: int) -> None:
-        delivered = batch.agg(F.max("first_delivered_at")).first()[0]
-        if delivered is None:
-            return
-        today = delivered.astimezone(_dt.timezone.utc).date()
-        new = _open_stays(batch)
-        fresh = new.where("open").drop("open")
+        delivered = batch.select(F.unix_micros("first_delivered_at").alias("at"), "source_file").distinct()
+        delivered = sorted(map(tuple, delivered.collect()))  # one row per delivered file
+        order = spark.createDataFrame([(name, n) for n, (_, name) in enumerate(delivered)], "source_file string, n int")
+        kept, place = _state_before(spark, folder, STAY, batch_id)
+        new = _open_stays(batch).join(F.broadcast(order), "source_file").drop("source_file")
+        versions = new.unionByName(kept.withColumns({"open": F.lit(True), "n": F.lit(-1)}))
+        # A version counts until the next one of its record. It is due with the first file, its own or a
+        # later one, that comes on a day after the date to leave by.
+        days = F.lit([at // DAY_MICROS for at, _ in delivered]).cast("array<int>")
+        passed = F.size(F.filter(days, lambda day: day <= F.unix_date("admitted_until")))
+        record = W.partitionBy("cicid")
+        versions = versions.withColumn("until_n", F.coalesce(F.lead("n").over(record.orderBy("n")), F.lit(len(delivered))))
+        versions = versions.withColumn("due", F.when(F.col("open"), F.greatest("n", passed)))
+        versions = versions.withColumn("first_due", F.min(F.when(F.col("due") < F.col("until_n"), F.col("due"))).over(record))
+        is_due, is_last = F.col("due") == F.col("first_due"), F.col("until_n") == len(delivered)
+        stays = versions.where((is_due & (F.col("due") < F.col("until_n"))) | (F.col("open") & is_last & F.col("first_due").isNull()))
         if path_exists(spark, reports):
             known = spark.read.schema(report_schema).parquet(reports).where(F.col("batch_id") < batch_id)
-            fresh = fresh.join(known.select("cicid"), "cicid", "left_anti")
-        stays = kept_before(batch_id).join(new.select("cicid"), "cicid", "left_anti").unionByName(fresh)
-        due = F.col("admitted_until") < F.lit(today)
-        found = stays.where(due).withColumn("reported_at", F.lit(delivered))
+            stays = stays.join(known.select("cicid"), "cicid", "left_anti")
+        stays = stays.persist()
+        columns = [F.col(c) for c in kept.columns]
+        times = F.lit([at for at, _ in delivered]).cast("array<bigint>")
+        found = stays.where("first_due is not null").select(*columns, F.timestamp_micros(F.get(times, "due")).alias("reported_at"))
         found.write.mode("overwrite").parquet(os.path.join(reports, f"batch_id={batch_id}"))
-        # A row without a number marks the batch, also when no stay is left.
-        marked = stays.where(~due).unionByName(spark.range(0, 1, 1, 1).select(F.lit(None).cast("bigint").alias("cicid")), allowMissingColumns=True)
-        slot = os.path.join(folder, f"open-{batch_id % 2}")
-        marked.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(slot)
-
-    log = file_deliveries(files).select("source_file", "first_delivered_at")
-    query = (
-        delivered_stream(spark, landing, 1).join(log, "source_file").writeStream.foreachBatch(report)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _wait(query)
+        _write_state(stays.where("first_due is null").select(*columns), place, batch_id)
+        stays.unpersist()
+
+    _run(_logged(delivered_stream(spark, landing), files), checkpoint, report)
     return spark.read.schema(report_schema).parquet(reports).drop("batch_id")
 
 

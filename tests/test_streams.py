@@ -47,3 +47,10 @@ def test_rows_are_late_by_earlier_files_only(spark, landed, scratch_dir):
     found = streams.stream_port_day_counts(spark, *landed, os.path.join(scratch_dir, "updates"), os.path.join(scratch_dir, "progress"))
     days = {(r.airport_code, (r.arrival_date - _dt.date(1960, 1, 1)).days - DAY): r.arrivals for r in found.collect()}
     assert days == {("NYC", 50): 2, ("NYC", 0): 1, ("LAX", 50): 1, ("NYC", 20): 1}
+
+
+def test_open_stays_of_files_in_parts(spark, landed, scratch_dir):
+    checkpoint = os.path.join(scratch_dir, "progress")
+    found = streams.stream_expired_stays(spark, *landed, os.path.join(scratch_dir, "stays"), checkpoint)
+    assert sorted((r.cicid, r.reported_at.month) for r in found.collect()) == [(2, 3), (3, 3), (4, 3)]
+    assert _batches(checkpoint) == 1
