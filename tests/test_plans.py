@@ -56,3 +56,10 @@ def test_latest_version_limits_rows_before_the_shuffle(spark, sf001):
 def test_reports_aggregate_before_shuffling(spark, sf001):
     plan = _plan(jobs.arrivals_by_port_month(spark, sf001))
     assert "partial_count" in plan
+
+
+@pytest.mark.parametrize("name, step", [("dedupe_arrival_records", "HashAggregate")])
+def test_records_are_dealt_out_before_they_are_held(spark, sf001, name, step):
+    plan = _plan(getattr(jobs, name)(spark, sf001)).split("== Initial Plan ==")[-1]
+    below = plan[min(plan.find(f"Exchange hashpartitioning({key}") % len(plan) for key in ("cicid", "_key")):].split("BroadcastExchange")[0]
+    assert step in plan and step not in below
