@@ -58,7 +58,7 @@ def test_reports_aggregate_before_shuffling(spark, sf001):
     assert "partial_count" in plan
 
 
-@pytest.mark.parametrize("name, step", [("dedupe_arrival_records", "HashAggregate")])
+@pytest.mark.parametrize("name, step", [("dedupe_arrival_records", "HashAggregate"), ("latest_arrival_version", "WindowGroupLimit")])
 def test_records_are_dealt_out_before_they_are_held(spark, sf001, name, step):
     plan = _plan(getattr(jobs, name)(spark, sf001)).split("== Initial Plan ==")[-1]
     below = plan[min(plan.find(f"Exchange hashpartitioning({key}") % len(plan) for key in ("cicid", "_key")):].split("BroadcastExchange")[0]
